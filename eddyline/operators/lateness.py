@@ -58,6 +58,28 @@ def lateness_classes(df: DataFrame, order: str, event: str, size: int, delay: in
     return m.withColumn("_ws", ws).withColumn(out, cls).drop("_m")
 
 
+def _emissions(classed: DataFrame, key: str, order: str, cls: str, first_value, late_value) -> DataFrame:
+    """Explode each row of a key's window into the results it emits.
+
+    One window pass over (key, window) in arrival order: the window's first row
+    emits the on-time result (emission 0) when there is one, and the k-th late
+    row emits correction k. Rows are never split into branches, so the input
+    is read once.
+    """
+    kept = classed.where(F.col(cls) != TOO_LATE)
+    w = Window.partitionBy(key, "_ws").orderBy(order)
+    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_on, is_late = F.col(cls) == ON_TIME, F.col(cls) == LATE
+    scanned = kept.select(
+        key, "_ws", is_late.alias("_is_late"),
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.sum(is_late.cast("int")).over(w_run).alias("_k"),
+        first_value(is_on, w_all).alias("_on"),
+        late_value(is_late, w_run).alias("_late"))
+    return scanned
+
+
 def late_allowed_sums(classed: DataFrame, key: str, value: str, order: str,
                       out: str = "money_total", cls: str = "late_class") -> DataFrame:
     """Window results with allowed lateness: one on-time result, then one per late row.
@@ -67,18 +89,20 @@ def late_allowed_sums(classed: DataFrame, key: str, value: str, order: str,
     on-time rows and the first k late rows. too_late rows count nowhere.
     Output: key, _ws, emission, ``out``.
     """
-    kept = classed.where(F.col(cls) != TOO_LATE)
-    on_time = kept.where(F.col(cls) == ON_TIME).groupBy(key, "_ws").agg(
-        F.sum(F.col(value).cast("bigint")).alias("_on_sum"))
-    first = on_time.select(key, "_ws", F.lit(0).alias("emission"), F.col("_on_sum").alias(out))
-    late = kept.where(F.col(cls) == LATE)
-    w = Window.partitionBy(key, "_ws").orderBy(order)
-    late = late.select(
-        key, "_ws", F.row_number().over(w).alias("emission"),
-        F.sum(F.col(value).cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_late_run"))
-    corrections = late.join(on_time, [key, "_ws"], "left").select(
-        key, "_ws", "emission", (F.coalesce("_on_sum", F.lit(0)) + F.col("_late_run")).alias(out))
-    return first.unionByName(corrections).withColumn("emission", F.col("emission").cast("int"))
+    money = F.col(value).cast("bigint")
+    scanned = _emissions(
+        classed, key, order, cls,
+        lambda is_on, w: F.sum(F.when(is_on, money)).over(w),
+        lambda is_late, w: F.sum(F.when(is_late, money)).over(w))
+    results = F.filter(F.array(
+        F.when(F.col("_first") & F.col("_on").isNotNull(),
+               F.struct(F.lit(0).alias("emission"), F.col("_on").alias("total"))),
+        F.when(F.col("_is_late"),
+               F.struct(F.col("_k").cast("int").alias("emission"),
+                        (F.coalesce("_on", F.lit(0)) + F.col("_late")).alias("total")))),
+        lambda r: r.isNotNull())
+    return scanned.select(key, "_ws", F.explode(results).alias("r")).select(
+        key, "_ws", F.col("r.emission").cast("int").alias("emission"), F.col("r.total").alias(out))
 
 
 def late_allowed_min_by(classed: DataFrame, key: str, value: str, order: str,
@@ -87,19 +111,17 @@ def late_allowed_min_by(classed: DataFrame, key: str, value: str, order: str,
 
     Ties go to the smallest ``order``. Output: key, _ws, emission and ``carry``.
     """
-    kept = classed.where(F.col(cls) != TOO_LATE)
-
-    def pick(df):
-        return F.struct(F.col(value).alias("_v"), F.col(order).alias("_o"), *[F.col(c) for c in carry])
-
-    on_time = kept.where(F.col(cls) == ON_TIME).groupBy(key, "_ws").agg(F.min(pick(kept)).alias("_on"))
-    first = on_time.select(key, "_ws", F.lit(0).alias("emission"), *[F.col(f"_on.{c}").alias(c) for c in carry])
-    late = kept.where(F.col(cls) == LATE)
-    w = Window.partitionBy(key, "_ws").orderBy(order)
-    late = late.select(key, "_ws", F.row_number().over(w).alias("emission"),
-                       F.min(pick(late)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"))
-    joined = late.join(on_time, [key, "_ws"], "left")
-    best = F.when(F.col("_on").isNull(), F.col("_run")).otherwise(F.least("_on", "_run"))
-    corrections = joined.select(key, "_ws", "emission", best.alias("_b")).select(
-        key, "_ws", "emission", *[F.col(f"_b.{c}").alias(c) for c in carry])
-    return first.unionByName(corrections).withColumn("emission", F.col("emission").cast("int"))
+    row = F.struct(F.col(value).alias("_v"), F.col(order).alias("_o"), *[F.col(c) for c in carry])
+    scanned = _emissions(
+        classed, key, order, cls,
+        lambda is_on, w: F.min(F.when(is_on, row)).over(w),
+        lambda is_late, w: F.min(F.when(is_late, row)).over(w))
+    results = F.filter(F.array(
+        F.when(F.col("_first") & F.col("_on").isNotNull(),
+               F.struct(F.lit(0).alias("emission"), F.col("_on").alias("best"))),
+        F.when(F.col("_is_late"),
+               F.struct(F.col("_k").cast("int").alias("emission"), F.least("_on", "_late").alias("best")))),
+        lambda r: r.isNotNull())
+    return scanned.select(key, "_ws", F.explode(results).alias("r")).select(
+        key, "_ws", F.col("r.emission").cast("int").alias("emission"),
+        *[F.col(f"r.best.{c}").alias(c) for c in carry])

@@ -29,42 +29,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_arrival_bucket"
-
-# Rows per bucket and the bucket-count limits. A bucket is scanned by one task,
-# so rows_per_bucket bounds the work of that task; max_buckets bounds the table
-# broadcast by feed-wide scans and the quantile list sent to the driver.
-ROWS_PER_BUCKET = 2_000_000
+SINGLE = "single_bucket"
+
+# Rows per bucket and the bucket-count limit. A bucket is scanned by one task,
+# so rows_per_bucket bounds the work of that task and the bucket count grows
+# with the data; max_buckets bounds the table broadcast by feed-wide scans and
+# the quantile list sent to the driver. Inputs below one bucket skip the
+# quantile pass.
+ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
 
 
-def _default_min_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  min_buckets: int | None = None, max_buckets: int = MAX_BUCKETS) -> list[float]:
+                  min_buckets: int = 1, max_buckets: int = MAX_BUCKETS) -> list[float]:
     """Split points that cut ``order_col`` into buckets of about equal row count.
 
-    One aggregate pass computes the row count and a grid of approximate
-    quantiles; only the chosen split points (at most ``max_buckets - 1``
-    numbers) reach the driver.
+    A count fixes the number of buckets; one aggregate pass then computes
+    exactly that many approximate quantiles. Only the split points (at most
+    ``max_buckets - 1`` numbers) reach the driver.
     """
-    if min_buckets is None:
-        min_buckets = _default_min_buckets(df)
-    grid = max(2, min(max_buckets, 4096))
-    probs = [i / grid for i in range(1, grid)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(order_col).cast("double"), probs, 4 * grid).alias("q"),
-    ).first()
-    n, q = row["n"], row["q"]
-    if not n or not q:
+    n = df.count()
+    nb = max(1, min(max(min_buckets, math.ceil(n / rows_per_bucket)), max_buckets, n))
+    if nb <= 1:
         return []
-    nb = max(min_buckets, math.ceil(n / rows_per_bucket))
-    nb = max(1, min(nb, grid))
-    step = grid / nb
-    picked = sorted({float(q[min(len(q) - 1, int(round(j * step)) - 1)]) for j in range(1, nb)})
-    return picked
+    probs = [j / nb for j in range(1, nb)]
+    q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 8 * nb))).first()[0]
+    return sorted({float(v) for v in q or [] if v is not None})
 
 
 def with_buckets(df: DataFrame, order_col: str, bounds: Sequence[float] | None = None,
@@ -75,7 +65,7 @@ def with_buckets(df: DataFrame, order_col: str, bounds: Sequence[float] | None =
     if bounds is None:
         bounds = bucket_bounds(df, order_col, **kwargs)
     if not bounds:
-        return df.withColumn(BUCKET, F.lit(0))
+        return df.withColumn(BUCKET, F.lit(0).alias(BUCKET, metadata={SINGLE: True}))
     tmp = "_arrival_order_double"
     splits = [-math.inf, *bounds, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep")
@@ -83,6 +73,11 @@ def with_buckets(df: DataFrame, order_col: str, bounds: Sequence[float] | None =
     return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
 
 
+def is_single_bucket(df: DataFrame) -> bool:
+    """True when every row shares bucket 0, so no carry between buckets is needed."""
+    return bool(df.schema[BUCKET].metadata.get(SINGLE, False))
+
+
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                       **bucket_kwargs) -> DataFrame:
     """``out_col`` = greatest ``value_col`` over all rows with a smaller ``order_col``.
@@ -92,13 +87,15 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     watermark advances after every row.
     """
     b = with_buckets(df, order_col, **bucket_kwargs)
+    within = Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    if is_single_bucket(b):
+        return b.withColumn(out_col, F.max(value_col).over(within)).drop(BUCKET)
     per_bucket = b.groupBy(BUCKET).agg(F.max(value_col).alias("_bucket_max"))
     carry = per_bucket.select(
         BUCKET,
         F.max("_bucket_max").over(
             Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_max"),
     )
-    within = Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     scanned = b.withColumn("_in_max", F.max(value_col).over(within))
     # carry has one row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
     joined = scanned.join(F.broadcast(carry), BUCKET, "left")
@@ -123,6 +120,7 @@ def _in_chunk(op: str, c: str) -> Column:
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                running: dict[str, tuple[str, str]] | None = None,
                previous: dict[str, str] | None = None,
+               keep_bucket: bool = False,
                **bucket_kwargs) -> DataFrame:
     """Per-key running aggregates and previous-row values in arrival order.
 
@@ -132,6 +130,8 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     the column whose value on the key's previous row it takes (null on the first
     row). ``order`` lists the order columns; the first one is bucketed, so rows
     that tie on it always share a bucket and the rest break the tie.
+    ``keep_bucket`` keeps the bucket column so a following scan over the same
+    order reuses it instead of computing new split points.
     """
     running = dict(running or {})
     previous = dict(previous or {})
@@ -150,6 +150,14 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         for out, c in previous.items():
             scanned = scanned.withColumn(f"_in_{out}", F.lag(c).over(w_chunk))
 
+    if is_single_bucket(b):
+        for out in running:
+            scanned = scanned.withColumnRenamed(f"_in_{out}", out)
+        for out in previous:
+            scanned = scanned.withColumnRenamed(f"_in_{out}", out)
+        scanned = scanned.drop("_in_rn")
+        return scanned if keep_bucket else scanned.drop(BUCKET)
+
     chunk_aggs = [_in_chunk(op, c).alias(f"_ch_{out}") for out, (op, c) in running.items()]
     last_key = F.struct(*[F.col(o) for o in order]) if len(order) > 1 else F.col(order[0])
     chunk_aggs += [F.max_by(F.col(c), last_key).alias(f"_ch_{out}") for out, c in previous.items()]
@@ -170,5 +178,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     for out in previous:
         joined = joined.withColumn(
             out, F.when(F.col("_in_rn") == 1, F.col(f"_cy_{out}")).otherwise(F.col(f"_in_{out}")))
-    drop = [c for c in joined.columns if c.startswith(("_in_", "_cy_"))] + [BUCKET]
+    drop = [c for c in joined.columns if c.startswith(("_in_", "_cy_"))]
+    if not keep_bucket:
+        drop.append(BUCKET)
     return joined.drop(*drop)

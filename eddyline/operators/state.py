@@ -223,7 +223,8 @@ def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id"
     horizon = horizon_seconds * 1_000_000
     present = df.where(F.col(value).isNotNull()).select(
         key, order, value, F.unix_micros(F.col(clock)).alias("_clock"))
-    prev = keyed_scan(present, [key], [order], previous={"_prev_value": value, "_prev_clock": "_clock"})
+    prev = keyed_scan(present, [key], [order], previous={"_prev_value": value, "_prev_clock": "_clock"},
+                      keep_bucket=True)
     starts = F.when(F.col("_prev_clock").isNull() | (F.col("_clock") - F.col("_prev_clock") > horizon),
                     F.col(order))
     segmented = keyed_scan(prev.withColumn("_start", starts), [key], [order],

@@ -94,7 +94,7 @@ def udf_keyed_process(spark: SparkSession, folder: str, quiet_seconds: int = 60)
     r = readings(spark, folder).select("sensor_id", "seq", F.unix_micros("ingest_time").alias("_clock"))
     # A quiet gap always fires the timer, so the process restarts cleanly after
     # it: those gaps cut a hot sensor into segments that run in parallel.
-    prev = keyed_scan(r, ["sensor_id"], ["seq"], previous={"_prev_clock": "_clock"})
+    prev = keyed_scan(r, ["sensor_id"], ["seq"], previous={"_prev_clock": "_clock"}, keep_bucket=True)
     starts = F.when(F.col("_prev_clock").isNull() | (F.col("_clock") - F.col("_prev_clock") > quiet), F.col("seq"))
     segmented = keyed_scan(prev.withColumn("_start", starts), ["sensor_id"], ["seq"],
                            running={"_segment": ("max", "_start")})
