@@ -40,14 +40,20 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
 
 
-def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+ROWS_PER_BUCKET_CONF = "spark.eddyline.rowsPerBucket"
+
+
+def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int | None = None,
                   min_buckets: int = 1, max_buckets: int = MAX_BUCKETS) -> list[float]:
     """Split points that cut ``order_col`` into buckets of about equal row count.
 
     A count fixes the number of buckets; one aggregate pass then computes
     exactly that many approximate quantiles. Only the split points (at most
-    ``max_buckets - 1`` numbers) reach the driver.
+    ``max_buckets - 1`` numbers) reach the driver. ``rows_per_bucket`` defaults
+    to the session setting ``spark.eddyline.rowsPerBucket``.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     n = df.count()
     nb = max(1, min(max(min_buckets, math.ceil(n / rows_per_bucket)), max_buckets, n))
     if nb <= 1:
