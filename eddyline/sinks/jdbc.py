@@ -63,10 +63,12 @@ def _execute(spark: SparkSession, url: str, sql: str, properties: dict[str, str]
         conn.close()
 
 
+# Spark's JDBC writer creates quoted lower-case column names, so the merge quotes them too.
+# SQL compares VARCHAR with blank padding ('a ' = 'a'); the length test keeps ids exact.
 MERGE_SQL = (
-    "MERGE INTO {target} t USING {staging} s ON t.id = s.id "
-    "WHEN MATCHED THEN UPDATE SET times = s.times, temperature = s.temperature "
-    "WHEN NOT MATCHED THEN INSERT (id, times, temperature) VALUES (s.id, s.times, s.temperature)"
+    'MERGE INTO {target} t USING {staging} s ON t."id" = s."id" AND LENGTH(t."id") = LENGTH(s."id") '
+    'WHEN MATCHED THEN UPDATE SET "times" = s."times", "temperature" = s."temperature" '
+    'WHEN NOT MATCHED THEN INSERT ("id", "times", "temperature") VALUES (s."id", s."times", s."temperature")'
 )
 
 
