@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from eddyline.session import ship_library
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 JUMP_OUTPUT = StructType([
@@ -82,6 +83,7 @@ class RunningCountProcessor(StatefulProcessor):
 
 def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Jump alerts on a stream; the previous temperature per sensor is state."""
+    ship_library(readings.sparkSession)
     rows = readings.select("seq", "sensor_id", "temperature")
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(threshold), outputStructType=JUMP_OUTPUT,
@@ -90,6 +92,7 @@ def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFram
 
 def running_count_stream(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """Running count per key on a stream, one output row per input row."""
+    ship_library(df.sparkSession)
     key_type = df.schema[key].dataType
     schema = StructType([StructField(order, LongType()), StructField(key, key_type),
                          StructField("running_count", LongType())])
