@@ -109,3 +109,10 @@ FROM sensor_readings
 def sensor_keyed_reduce_each(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed reduce's state after every reading."""
     return agg.keyed_reduce(readings(spark, folder), emit="each")
+
+
+SENSOR_KEYED_REDUCE_EACH_SQL = """
+SELECT seq, sensor_id, MAX(temperature) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS max_temp,
+       ts AS last_ts
+FROM sensor_readings
+"""

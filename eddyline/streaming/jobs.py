@@ -78,3 +78,36 @@ def dedup_stream(readings: DataFrame, delay: str = "5 days") -> DataFrame:
     timed = readings.withColumn("rt", ln.seconds_to_ts(F.col("ts"))).withWatermark("rt", delay)
     return timed.groupBy("sensor_id", "ts", "temperature", "shard", "rt").agg(F.min("seq").alias("seq")) \
         .select("seq", "sensor_id", "ts", "temperature")
+
+
+def run_window_stats(spark, landing: str, out: str, checkpoint: str, schema, size: str = "10 seconds",
+                     delay: str = "5 days", max_files_per_trigger: int = 1):
+    """Drain the reading files in ``landing`` through the windowed statistics into ``out``.
+
+    Calling it again with the same checkpoint after more files land continues
+    where the previous run stopped; closed windows are appended exactly once.
+    """
+    from eddyline.sources.files import line_stream
+    from eddyline.streaming.runner import drain
+
+    stream = line_stream(spark, landing, schema, fmt="parquet", max_files_per_trigger=max_files_per_trigger)
+    drain(window_stats_stream(stream, size, delay), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Count words over the text files in ``landing`` as a stream, drained to the end.
+
+    Each micro-batch replaces ``out`` with the complete counts so far, so the
+    table holds the final counts once the stream has drained.
+    """
+    from eddyline.sources.files import line_stream
+    from eddyline.streaming.runner import drain_batches
+
+    stream = line_stream(spark, landing, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger)
+
+    def keep_latest(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    drain_batches(word_count_any(stream), keep_latest, checkpoint, output_mode="complete")
+    return spark.read.parquet(out)

@@ -17,11 +17,12 @@ from eddyline.operators.ordered import BUCKET, with_buckets
 
 
 def land_in_order(df: DataFrame, order: str, folder: str, files: int, fmt: str = "parquet",
-                  first_time: float = 1_700_000_000.0) -> list[str]:
+                  first_time: float = 1_700_000_000.0, columns: list[str] | None = None) -> list[str]:
     """Write ``df`` into ``files`` files of consecutive ``order`` ranges; returns their paths in order.
 
     Each range is written by its own Spark job (no data passes through the
     driver) and renamed to a sortable name; modification times rise with the range.
+    ``columns`` selects what is written (a text file takes one string column).
     """
     bucketed = with_buckets(df, order, rows_per_bucket=max(1, -(-df.count() // files)), max_buckets=files)
     n_buckets = bucketed.agg(F.max(BUCKET)).first()[0]
@@ -29,11 +30,13 @@ def land_in_order(df: DataFrame, order: str, folder: str, files: int, fmt: str =
     os.makedirs(folder, exist_ok=True)
     for b in range(0 if n_buckets is None else n_buckets + 1):
         part = bucketed.where(F.col(BUCKET) == b).drop(BUCKET).orderBy(order).coalesce(1)
+        if columns:
+            part = part.select(*columns)
         tmp = os.path.join(folder, f"_writing-{b:05d}")
         part.write.mode("overwrite").format(fmt).save(tmp)
         written = [f for f in os.listdir(tmp) if f.startswith("part-")]
         for i, name in enumerate(sorted(written)):
-            final = os.path.join(folder, f"{b:05d}-{i:03d}.{fmt}")
+            final = os.path.join(folder, f"{b:05d}-{i:03d}.{'txt' if fmt == 'text' else fmt}")
             os.replace(os.path.join(tmp, name), final)
             os.utime(final, (first_time + b, first_time + b))
             paths.append(final)
