@@ -11,10 +11,10 @@ whole key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import keyed_scan
+from eddyline.operators.ordered import BUCKET, is_single_bucket, keyed_scan, with_buckets
 
 
 def _ts(c: Column | str) -> Column:
@@ -86,7 +86,7 @@ def count_window_tumbling(df: DataFrame, size: int = 10, key: str = "sensor_id",
 
     Group g holds rows size*(g-1)+1 .. size*g; a short tail never fires.
     """
-    n = keyed_scan(df, [key], [order], running={"_n": ("count", "*")})
+    n = keyed_scan(with_buckets(df, order), [key], [order], running={"_n": ("count", "*")})
     g = ((F.col("_n") - 1) / F.lit(size)).cast("bigint") + 1
     grouped = n.groupBy(key, g.alias("g")).agg(
         F.count(F.lit(1)).alias("_rows"), F.max_by(order, "_n").alias("last_seq"),
@@ -102,7 +102,17 @@ def count_window_sliding(df: DataFrame, size: int = 10, slide: int = 2, key: str
     fires. Each row is sent to the (at most ceil(size/slide)) firings that
     cover it, so every firing is a small group whatever the key's size.
     """
-    n = keyed_scan(df, [key], [order], running={"_n": ("count", "*")})
+    b = with_buckets(df, order)
+    if is_single_bucket(b):
+        # One bucket: a bounded frame over each key is exact and needs no fan-out.
+        w = Window.partitionBy(key, BUCKET).orderBy(order)
+        frame = w.rowsBetween(-(size - 1), 0)
+        framed = b.select(key, order, F.row_number().over(w).alias("n"),
+                          F.count(F.lit(1)).over(frame).alias("rows_in_window"),
+                          F.sum(value).over(frame).alias("temp_sum"), F.count(value).over(frame).alias("temp_count"))
+        return framed.where(F.col("n") % slide == 0).select(
+            key, "n", order, "rows_in_window", "temp_sum", "temp_count")
+    n = keyed_scan(b, [key], [order], running={"_n": ("count", "*")})
     first_fire = ((F.col("_n") + slide - 1) / F.lit(slide)).cast("bigint") * slide
     fires = F.sequence(first_fire, F.col("_n") + (size - 1), F.lit(slide).cast("bigint"))
     exploded = n.select(key, "_n", order, value, F.explode(fires).alias("n"))
@@ -121,7 +131,13 @@ def over_rows(df: DataFrame, preceding: int = 2, key: str = "sensor_id",
     Rows are numbered per key in ``order``; each row feeds its own frame and the
     next ``preceding`` ones, and a frame is kept only where its own row exists.
     """
-    n = keyed_scan(df, [key], list(order), running={"_n": ("count", "*")})
+    b = with_buckets(df, order[0])
+    if is_single_bucket(b):
+        # One bucket: a bounded frame over each key is exact and needs no fan-out.
+        frame = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(-preceding, 0)
+        return b.select("seq", key, F.timestamp_seconds("ts").alias("rt"),
+                        F.count(F.lit(1)).over(frame).alias("cnt"), F.avg(value).over(frame).alias("avg_temp"))
+    n = keyed_scan(b, [key], list(order), running={"_n": ("count", "*")})
     targets = F.sequence(F.col("_n"), F.col("_n") + preceding)
     exploded = n.select(key, "_n", "seq", "ts", value, F.explode(targets).alias("_t"))
     is_self = F.col("_n") == F.col("_t")
