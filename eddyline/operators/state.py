@@ -191,11 +191,11 @@ def rise_flush(state: dict) -> list[tuple[int, float]]:
 class RiseAlertProcess(KeyedProcess):
     """The rise alert as a keyed process over (key, quiet-gap segment)."""
 
-    def __init__(self, horizon: int, value: str = "temperature", clock: str = "_clock"):
+    def __init__(self, horizon: int, value: str = "temperature", clock: str = "clock_us"):
         self.horizon, self.value, self.clock = horizon, value, clock
 
     def start(self, key, first_row):
-        prev = first_row.get("_prev_value")
+        prev = first_row.get("prev_value")
         return {"prev": None if prev is None or pd.isna(prev) else float(prev), "deadline": None}
 
     def process(self, key, row, state, timers):
@@ -222,14 +222,14 @@ def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id"
     """
     horizon = horizon_seconds * 1_000_000
     present = df.where(F.col(value).isNotNull()).select(
-        key, order, value, F.unix_micros(F.col(clock)).alias("_clock"))
-    prev = keyed_scan(present, [key], [order], previous={"_prev_value": value, "_prev_clock": "_clock"},
+        key, order, value, F.unix_micros(F.col(clock)).alias("clock_us"))
+    prev = keyed_scan(present, [key], [order], previous={"prev_value": value, "_prev_clock": "clock_us"},
                       keep_bucket=True)
-    starts = F.when(F.col("_prev_clock").isNull() | (F.col("_clock") - F.col("_prev_clock") > horizon),
+    starts = F.when(F.col("_prev_clock").isNull() | (F.col("clock_us") - F.col("_prev_clock") > horizon),
                     F.col(order))
     segmented = keyed_scan(prev.withColumn("_start", starts), [key], [order],
                            running={"_segment": ("max", "_start")})
     schema = f"`{key}` string, _fired bigint, {value} double"
-    fired = run_keyed_process(segmented, [key], [order], "_clock",
+    fired = run_keyed_process(segmented, [key], [order], "clock_us",
                               lambda: RiseAlertProcess(horizon, value), schema, segment="_segment")
     return fired.select(key, F.timestamp_micros("_fired").alias("fired_at"), value)

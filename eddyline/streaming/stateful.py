@@ -8,13 +8,16 @@ state store, so a restarted query continues where it stopped.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from eddyline.session import ship_library
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
+
+from eddyline.operators.state import RiseAlertProcess, Timers
 
 JUMP_OUTPUT = StructType([
     StructField("seq", LongType()), StructField("sensor_id", StringType()),
@@ -99,3 +102,190 @@ def running_count_stream(df: DataFrame, key: str, order: str = "seq") -> DataFra
     return df.select(order, key).groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningCountProcessor(key, order), outputStructType=schema,
         outputMode="Append", timeMode="None")
+
+
+# ---------------------------------------------------------------- running aggregates
+
+_FOLD = {
+    "count": lambda acc, v: (acc or 0) + 1,
+    "sum": lambda acc, v: acc if v is None else (v if acc is None else acc + v),
+    "max": lambda acc, v: acc if v is None else (v if acc is None else max(acc, v)),
+    "min": lambda acc, v: acc if v is None else (v if acc is None else min(acc, v)),
+}
+
+
+def _clean(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v
+
+
+class RunningAggregateProcessor(StatefulProcessor):
+    """Running aggregates per key across micro-batches, one output row per input row.
+
+    ``running`` maps an output to (op, column) as in ``operators.ordered.keyed_scan``;
+    the accumulators are the state, so a restart continues the fold.
+    """
+
+    def __init__(self, keys: list[str], order: list[str], running: dict[str, tuple[str, str]],
+                 carry: list[str], out_types: dict[str, object]):
+        self.keys, self.order, self.running, self.carry = keys, order, running, carry
+        self.out_types = out_types
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = [StructField(o, self.out_types[o]) for o in self.running]
+        self.acc = handle.getValueState("acc", StructType(fields))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted_rows(rows, self.order)
+        if batch.empty:
+            return
+        accs = list(self.acc.get()) if self.acc.exists() else [None] * len(self.running)
+        cols = {c: batch[c].to_numpy() for c in batch.columns}
+        outs = {o: [] for o in self.running}
+        for i in range(len(batch)):
+            for j, (o, (op, c)) in enumerate(self.running.items()):
+                accs[j] = _FOLD[op](accs[j], None if c == "*" else _clean(cols[c][i]))
+                outs[o].append(accs[j])
+        self.acc.update(tuple(accs))
+        frame = {c: batch[c].to_numpy() for c in self.carry}
+        frame.update(outs)
+        yield pd.DataFrame(frame)
+
+    def close(self) -> None:
+        pass
+
+
+def running_stream(df: DataFrame, keys: list[str], order: list[str], running: dict[str, tuple[str, str]],
+                   carry: list[str] | None = None) -> DataFrame:
+    """Per-key running aggregates on a stream (the streaming form of ``keyed_scan``).
+
+    Order across micro-batches is the arrival order of the source; inside a
+    batch each key's rows are sorted by ``order``.
+    """
+    ship_library(df.sparkSession)
+    carry = list(dict.fromkeys([*(carry or []), *order, *keys]))
+    types = {}
+    for o, (op, c) in running.items():
+        types[o] = LongType() if op == "count" else df.schema[c].dataType
+    needed = list(dict.fromkeys([*carry, *[c for _, c in running.values() if c != "*"]]))
+    schema = StructType([df.schema[c] for c in carry] + [StructField(o, t) for o, t in types.items()])
+    return df.select(*needed).groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=RunningAggregateProcessor(keys, order, running, carry, types),
+        outputStructType=schema, outputMode="Append", timeMode="None")
+
+
+def changelog_stream(df: DataFrame, key: str = "sensor_id", order: str = "seq") -> DataFrame:
+    """Withdraw-then-add rows of the running count per key, on a stream."""
+    from pyspark.sql import functions as F
+
+    counted = running_stream(df, [key], [order], {"_k": ("count", "*")})
+    events = F.when(F.col("_k") > 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
+    out = counted.select(order, key, "_k", F.explode(events).alias("is_add"))
+    return out.select(order, key, "is_add", F.when(F.col("is_add"), F.col("_k")).otherwise(F.col("_k") - 1).alias("ct"))
+
+
+# ---------------------------------------------------------------- keyed process with timers
+
+class KeyedProcessAdapter(StatefulProcessor):
+    """Runs a batch ``KeyedProcess`` on a stream with event-time timers.
+
+    Column names must not start with an underscore: the stateful processor's
+    Arrow transfer replaces such names with positional ones.
+
+    The process's state dict and pending timers are kept pickled in one value
+    state. Rows of a micro-batch are sorted by arrival; timers earlier than a
+    row's clock fire before it, exactly as in the batch runner, and timers left
+    pending fire once the watermark passes them. Clock values are microseconds;
+    stream timers are milliseconds, so a timer is registered at the next
+    millisecond boundary and ``on_timer`` receives the exact time.
+    """
+
+    def __init__(self, make_process, keys: list[str], order: list[str], clock: str, out_names: list[str]):
+        self.make_process, self.keys, self.order, self.clock = make_process, keys, order, clock
+        self.out_names = out_names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.blob = handle.getValueState("blob", StructType([StructField("b", BinaryType())]))
+        self.proc = self.make_process()
+        self.proc.open()
+
+    def _load(self):
+        return pickle.loads(self.blob.get()[0]) if self.blob.exists() else (None, [])
+
+    def _save(self, key, state, timers) -> None:
+        pending = sorted(timers.live)
+        for when in pending:
+            self.handle.registerTimer(-(-when // 1000))
+        self.blob.update((pickle.dumps((state, pending)),))
+
+    def _emit(self, out):
+        if out:
+            yield pd.DataFrame.from_records(out, columns=self.out_names)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted_rows(rows, self.order)
+        if batch.empty:
+            return
+        state, pending = self._load()
+        timers = Timers()
+        for when in pending:
+            timers.register(when)
+        out = []
+        for row in batch.to_dict("records"):
+            row = {k: _clean(v) for k, v in row.items()}
+            if state is None:
+                state = self.proc.start(key, row)
+            for when in timers.pop_before(row[self.clock]):
+                out.extend(self.proc.on_timer(key, when, state, timers))
+            out.extend(self.proc.process(key, row, state, timers))
+        self._save(key, state, timers)
+        yield from self._emit(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        state, pending = self._load()
+        if state is None:
+            return
+        limit = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        timers = Timers()
+        for when in pending:
+            timers.register(when)
+        out = []
+        for when in timers.pop_before(limit + 1):
+            out.extend(self.proc.on_timer(key, when, state, timers))
+        self.blob.update((pickle.dumps((state, sorted(timers.live))),))
+        yield from self._emit(out)
+
+    def close(self) -> None:
+        self.proc.close()
+
+
+def keyed_process_stream(df: DataFrame, keys: list[str], order: list[str], clock: str, event_time: str,
+                         make_process, schema: StructType, delay: str = "0 seconds") -> DataFrame:
+    """Run a ``KeyedProcess`` over a stream; timers follow the watermark on ``event_time``."""
+    ship_library(df.sparkSession)
+    timed = df.withWatermark(event_time, delay)
+    return timed.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=KeyedProcessAdapter(make_process, keys, order, clock, schema.fieldNames()),
+        outputStructType=schema, outputMode="Append", timeMode="EventTime")
+
+
+def rise_alerts_stream(readings: DataFrame, horizon_seconds: int = 10) -> DataFrame:
+    """Rise alerts on a stream: per-sensor state and timers on the arrival clock."""
+    from pyspark.sql import functions as F
+
+    horizon = horizon_seconds * 1_000_000
+    rows = readings.where(F.col("temperature").isNotNull()).select(
+        "sensor_id", "seq", "temperature", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"),
+        F.lit(None).cast("double").alias("prev_value"))
+    schema = StructType([StructField("sensor_id", StringType()), StructField("fired_us", LongType()),
+                         StructField("temperature", DoubleType())])
+    fired = keyed_process_stream(rows, ["sensor_id"], ["seq"], "clock_us", "ingest_time",
+                                 lambda: RiseAlertProcess(horizon), schema)
+    return fired.select("sensor_id", F.timestamp_micros("fired_us").alias("fired_at"), "temperature")

@@ -1,5 +1,6 @@
 """Streaming forms: same final rows as the batch operators, across a stop and restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -102,3 +103,60 @@ def test_word_count_same_on_table_and_stream(spark, tiny, tmp_path):
 
     runner.drain_batches(jobs.word_count_any(stream), keep_latest, str(tmp_path / "ckpt"), output_mode="complete")
     _same(spark.read.parquet(table), jobs.word_count_any(text))
+
+
+def _stream_of(spark, df, order, tmp_path, files=4):
+    landing = str(tmp_path / "landing")
+    land_in_order(df, order, landing, files)
+    return line_stream(spark, landing, df.schema, fmt="parquet", max_files_per_trigger=1)
+
+
+def test_running_max_and_per_arrival_reduce_streams(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    stream = _stream_of(spark, readings, "seq", tmp_path)
+    out = stateful.running_stream(stream, ["sensor_id"], ["seq"],
+                                  {"max_ts": ("max", "ts"), "max_temp": ("max", "temperature")}, carry=["ts"])
+    runner.drain(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).select("seq", "sensor_id", "max_ts", "max_temp")
+    expected = agg.keyed_reduce(readings, emit="each").join(
+        agg.running_max(readings, "ts", out="max_ts").select("seq", "max_ts"), "seq").select(
+        "seq", "sensor_id", "max_ts", "max_temp")
+    _same(got, expected)
+
+
+def test_changelog_stream(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    out = stateful.changelog_stream(_stream_of(spark, readings, "seq", tmp_path))
+    runner.drain(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    _same(spark.read.parquet(str(tmp_path / "out")), agg.count_changelog(readings))
+
+
+def test_word_count_running_stream(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    tokens = agg.word_tokens(spark.read.parquet(f"{tiny}/text_lines.parquet"))
+    out = stateful.running_stream(_stream_of(spark, tokens, "line_id", tmp_path), ["word"], ["line_id", "pos"],
+                                  {"cnt": ("count", "*")})
+    runner.drain(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).select("line_id", "pos", "word", "cnt")
+    _same(got, agg.word_count_running(spark.read.parquet(f"{tiny}/text_lines.parquet")))
+
+
+def test_rise_alerts_stream_matches_batch(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    landing = str(tmp_path / "landing")
+    land_in_order(readings, "seq", landing, 4)
+    # A made-up reading far in the future moves the watermark past every pending timer.
+    end = spark.createDataFrame([(2 ** 62, "__end__", 0, 0.0, dt.datetime(2100, 1, 1), 0)], readings.schema)
+    land_in_order(end, "seq", str(tmp_path / "end"), 1)
+    for f in os.listdir(str(tmp_path / "end")):
+        if f.endswith(".parquet"):
+            target = os.path.join(landing, "zzzzz-end.parquet")
+            os.replace(os.path.join(str(tmp_path / "end"), f), target)
+            os.utime(target, (1_800_000_000, 1_800_000_000))  # lands after every data file
+    stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(stateful.rise_alerts_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
+    _same(got, st.rise_alerts(readings, 10))
