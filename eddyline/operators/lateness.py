@@ -41,13 +41,17 @@ def window_start_of(event: str, size: int):
 
 
 def lateness_classes(df: DataFrame, order: str, event: str, size: int, delay: int,
-                     lateness: int, out: str = "late_class") -> DataFrame:
+                     lateness: int, out: str = "late_class", seed_max: int | None = None) -> DataFrame:
     """Tag each row on_time, late or too_late for tumbling windows of ``size``.
 
     ``event`` is an integral event time in some unit and ``size``, ``delay``
     and ``lateness`` are in that unit. Adds ``_ws`` (window start, same unit).
+    ``seed_max`` is the greatest event time seen before ``df`` (for a stream,
+    the high-water mark of earlier micro-batches).
     """
     m = shared_max_before(df, order, event)
+    if seed_max is not None:
+        m = m.withColumn("_m", F.greatest(F.col("_m"), F.lit(seed_max)))
     ws = window_start_of(event, size)
     end = ws + F.lit(size)
     wm = F.col("_m") - F.lit(delay)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators.projection import as_reading_table
 from eddyline.sinks import jdbc, kafka, keyvalue
+from eddyline.sinks.files import write_csv_table
 from eddyline.sources.tables import readings, sensor_target
 
 CSV_SOURCE_VIEW = "sensor_csv_source"
@@ -72,7 +73,3 @@ def sensor_csv_export(spark: SparkSession, folder: str, sensor: str = "sensor_6"
 
 SENSOR_CSV_EXPORT_SQL = "SELECT sensor_id AS id, temperature FROM sensor_readings WHERE sensor_id = 'sensor_6'"
 
-
-def write_csv_table(rows: DataFrame, path: str) -> None:
-    """Insert rows into a headerless CSV table; columns are matched by position."""
-    rows.write.mode("append").option("header", "false").csv(path)

@@ -98,6 +98,6 @@ def upsert_stream_batch(url: str, target: str, staging: str, id_col: str, order:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners = latest_per_id(batch, id_col, order, ts_col, value)
-        upsert(winners, url, target, f"{staging}", properties)
+        upsert(winners, url, target, staging, properties)
 
     return apply

@@ -87,3 +87,17 @@ def read_hash(folder: str, name: str = HASH_NAME) -> dict[str, str]:
                 rec = json.load(fh)
             out[rec["field"]] = rec["value"]
     return out
+
+
+def hash_stream_batch(make_client: Callable[[], HashClient], name: str = HASH_NAME,
+                      key: str = "sensor_id", order: str = "seq", value: str = "temperature"):
+    """A ``foreachBatch`` function writing each micro-batch's latest values into the hash.
+
+    Batches are applied in order, so the last arrival wins across batches too;
+    replaying a batch writes the same fields again.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_hash(latest_fields(batch, key, order, value), make_client, name)
+
+    return apply

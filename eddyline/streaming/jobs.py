@@ -111,3 +111,17 @@ def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_p
 
     drain_batches(word_count_any(stream), keep_latest, checkpoint, output_mode="complete")
     return spark.read.parquet(out)
+
+
+def window_rows_stream(readings: DataFrame, size: str = "15 seconds", delay: str = "5 days") -> DataFrame:
+    """Every reading with its window bounds, released only when the window closes.
+
+    Rows are held in the window's state (a window of one key is small) and
+    emitted together once the watermark passes the window end.
+    """
+    timed = readings.withColumn("rt", ln.seconds_to_ts(F.col("ts"))).withWatermark("rt", delay)
+    held = timed.groupBy("sensor_id", F.window("rt", size).alias("w")).agg(
+        F.collect_list(F.struct("seq", "ts", "temperature")).alias("rows"))
+    return held.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       F.explode("rows").alias("r")).select(
+        "r.seq", "sensor_id", "r.ts", "r.temperature", "window_start", "window_end")

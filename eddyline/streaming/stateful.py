@@ -289,3 +289,96 @@ def rise_alerts_stream(readings: DataFrame, horizon_seconds: int = 10) -> DataFr
     fired = keyed_process_stream(rows, ["sensor_id"], ["seq"], "clock_us", "ingest_time",
                                  lambda: RiseAlertProcess(horizon), schema)
     return fired.select("sensor_id", F.timestamp_micros("fired_us").alias("fired_at"), "temperature")
+
+
+# ---------------------------------------------------------------- count windows
+
+class CountWindowProcessor(StatefulProcessor):
+    """Count windows per key: at every ``slide``-th row, sum and count of the last ``size`` values.
+
+    State is the row count and the last ``size`` values, so it stays bounded
+    whatever the key's volume.
+    """
+
+    def __init__(self, size: int, slide: int, key: str, order: str, value: str):
+        self.size, self.slide, self.key, self.order, self.value = size, slide, key, order, value
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("window", StructType([
+            StructField("n", LongType()), StructField("values", BinaryType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _sorted_rows(rows, self.order)
+        if batch.empty:
+            return
+        n, values = (self.state.get()[0], pickle.loads(self.state.get()[1])) if self.state.exists() else (0, [])
+        out = []
+        for seq, v in zip(batch[self.order].to_numpy(), batch[self.value].to_numpy()):
+            n += 1
+            values = (values + [_clean(v)])[-self.size:]
+            if n % self.slide == 0:
+                present = [x for x in values if x is not None]
+                out.append((key[0], n, int(seq), len(values), float(sum(present)) if present else None, len(present)))
+        self.state.update((n, pickle.dumps(values)))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=["sensor_id", "n", "seq", "rows_in_window", "temp_sum",
+                                                          "temp_count"])
+
+    def close(self) -> None:
+        pass
+
+
+COUNT_WINDOW_OUTPUT = StructType([
+    StructField("sensor_id", StringType()), StructField("n", LongType()), StructField("seq", LongType()),
+    StructField("rows_in_window", LongType()), StructField("temp_sum", DoubleType()),
+    StructField("temp_count", LongType())])
+
+
+def count_window_stream(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """Sliding (or, with slide = size, tumbling) count windows per sensor on a stream."""
+    ship_library(readings.sparkSession)
+    return readings.select("sensor_id", "seq", "temperature").groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=CountWindowProcessor(size, slide, "sensor_id", "seq", "temperature"),
+        outputStructType=COUNT_WINDOW_OUTPUT, outputMode="Append", timeMode="None")
+
+
+# ---------------------------------------------------------------- delayed timer
+
+class DelayedTimerProcess:
+    """Emits each reading's id length and, ``delay`` after each arrival, a timer row."""
+
+    def __init__(self, delay_us: int):
+        self.delay = delay_us
+
+    def open(self):
+        pass
+
+    def close(self):
+        pass
+
+    def start(self, key, first_row):
+        return {}
+
+    def process(self, key, row, state, timers):
+        timers.register(int(row["clock_us"]) + self.delay)
+        return [("row", key[0], int(row["seq"]), int(row["id_length"]), None)]
+
+    def on_timer(self, key, when, state, timers):
+        return [("timer", key[0], None, None, when)]
+
+
+def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFrame:
+    """Row and timer events of the delayed timer on a stream (one timer per arrival time)."""
+    from pyspark.sql import functions as F
+
+    from eddyline.functions.text import utf16_length
+
+    rows = readings.select("sensor_id", "seq", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"),
+                           utf16_length("sensor_id").alias("id_length"))
+    schema = StructType([StructField("kind", StringType()), StructField("sensor_id", StringType()),
+                         StructField("seq", LongType()), StructField("id_length", LongType()),
+                         StructField("fire_us", LongType())])
+    out = keyed_process_stream(rows, ["sensor_id"], ["seq"], "clock_us", "ingest_time",
+                               lambda: DelayedTimerProcess(delay_seconds * 1_000_000), schema)
+    return out.select("kind", "sensor_id", "seq", F.col("id_length").cast("int").alias("id_length"),
+                      F.timestamp_micros("fire_us").alias("fire_at"))

@@ -160,3 +160,88 @@ def test_rise_alerts_stream_matches_batch(spark, tiny, tmp_path):
     runner.drain(stateful.rise_alerts_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
     _same(got, st.rise_alerts(readings, 10))
+
+
+def _land_with_end(spark, df, order, landing, files, end_row):
+    land_in_order(df, order, landing, files)
+    end = spark.createDataFrame([end_row], df.schema)
+    tmp = landing + "-end"
+    land_in_order(end, order, tmp, 1)
+    for f in os.listdir(tmp):
+        if f.endswith(".parquet"):
+            target = os.path.join(landing, "zzzzz-end.parquet")
+            os.replace(os.path.join(tmp, f), target)
+            os.utime(target, (1_800_000_000, 1_800_000_000))  # lands after every data file
+
+
+# A made-up reading far beyond the data closes every window and fires every timer.
+END_READING = (2 ** 62, "__end__", 4_000_000_000, 0.0, dt.datetime(2100, 1, 1), 0)
+
+
+def test_count_window_stream(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    out = stateful.count_window_stream(_stream_of(spark, readings, "seq", tmp_path), 10, 2)
+    runner.drain(out, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    from eddyline.operators.windows import count_window_sliding
+    _same(spark.read.parquet(str(tmp_path / "out")), count_window_sliding(readings, 10, 2))
+
+
+def test_window_rows_released_on_close(spark, tiny, tmp_path):
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    landing = str(tmp_path / "landing")
+    _land_with_end(spark, readings, "seq", landing, 4, END_READING)
+    stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(jobs.window_rows_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    from eddyline.operators.windows import window_rows
+    expected = window_rows(readings.withColumn("rt", ln.seconds_to_ts(F.col("ts"))), "rt", "15 seconds").select(
+        "seq", "sensor_id", "ts", "temperature", "window_start", "window_end")
+    _same(spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__"), expected)
+
+
+def test_delayed_timer_stream(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    landing = str(tmp_path / "landing")
+    _land_with_end(spark, readings, "seq", landing, 3, END_READING)
+    stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(stateful.delayed_timer_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
+    _same(got, st.delayed_timers(readings, 5))
+
+
+def test_lateness_classes_on_a_stream(spark, tiny, tmp_path):
+    from eddyline.operators import lateness as late
+    from eddyline.streaming.lateness import classify_batches
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    stream = _stream_of(spark, readings, "seq", tmp_path, files=5)
+    classified, marks = str(tmp_path / "classified"), str(tmp_path / "marks")
+    runner.drain_batches(stream, classify_batches(classified, marks, "seq", "ts", 15, 10, 60), str(tmp_path / "ck"))
+    got = spark.read.parquet(classified).select("seq", "late_class")
+    expected = late.lateness_classes(readings, "seq", "ts", 15, 10, 60).select("seq", "late_class")
+    _same(got, expected)
+
+
+def test_order_ingest_stream(spark, tiny, tmp_path):
+    lines = spark.read.parquet(f"{tiny}/order_lines.parquet")
+    stream = _stream_of(spark, lines, "line_id", tmp_path, files=3)
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    runner.drain_batches(stream, jobs.ingest_orders_batch(good, bad), str(tmp_path / "ckpt"))
+    _same(spark.read.parquet(good).drop("batch_id"), ln.parsed_orders(lines))
+    _same(spark.read.parquet(bad).drop("batch_id"), ln.rejected_orders(lines))
+
+
+def test_jdbc_merge_per_micro_batch(spark, tiny, tmp_path):
+    import uuid
+
+    from eddyline.plans import connectors
+    from eddyline.sinks import jdbc
+    # An embedded in-memory database inside the Spark JVM: no server, no port.
+    url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex};create=true"
+    jdbc.append(spark.read.parquet(f"{tiny}/sensor_target.parquet"), url, "SENSOR")
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    stream = _stream_of(spark, readings, "seq", tmp_path, files=3).where(F.col("temperature").isNotNull())
+    runner.drain_batches(stream, jdbc.upsert_stream_batch(url, "SENSOR", "SENSOR_STAGING", "sensor_id", "seq", "ts",
+                                                          "temperature"), str(tmp_path / "ckpt"))
+    back = jdbc.read_table(spark, url, "SENSOR").toDF("id", "times", "temperature")
+    _same(back, connectors.sensor_jdbc_upsert(spark, tiny))
