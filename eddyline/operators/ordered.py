@@ -24,7 +24,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ SINGLE = "single_bucket"
 # the quantile list sent to the driver. Inputs below one bucket skip the
 # quantile pass.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 16_384
+MAX_BUCKETS = 65_536
 
 
 ROWS_PER_BUCKET_CONF = "spark.eddyline.rowsPerBucket"
@@ -59,7 +58,8 @@ def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     if nb <= 1:
         return []
     probs = [j / nb for j in range(1, nb)]
-    q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 8 * nb))).first()[0]
+    # Accuracy 4 * nb keeps each bucket within about a quarter of its target size.
+    q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 4 * nb))).first()[0]
     return sorted({float(v) for v in q or [] if v is not None})
 
 
@@ -72,6 +72,8 @@ def with_buckets(df: DataFrame, order_col: str, bounds: Sequence[float] | None =
         bounds = bucket_bounds(df, order_col, **kwargs)
     if not bounds:
         return df.withColumn(BUCKET, F.lit(0).alias(BUCKET, metadata={SINGLE: True}))
+    from pyspark.ml.feature import Bucketizer  # imported here: Python workers never need it
+
     tmp = "_arrival_order_double"
     splits = [-math.inf, *bounds, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep")
