@@ -9,6 +9,7 @@ the stream in the order they arrived.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,18 @@ from eddyline.operators.ordered import BUCKET, with_buckets
 
 
 def land_in_order(df: DataFrame, order: str, folder: str, files: int, fmt: str = "parquet",
-                  first_time: float = 1_700_000_000.0, columns: list[str] | None = None) -> list[str]:
+                  first_time: float | None = None, columns: list[str] | None = None) -> list[str]:
     """Write ``df`` into ``files`` files of consecutive ``order`` ranges; returns their paths in order.
 
     Each range is written by its own Spark job (no data passes through the
     driver) and renamed to a sortable name; modification times rise with the range.
     ``columns`` selects what is written (a text file takes one string column).
+    Times default to consecutive seconds ending just before now, so files that
+    land later sort after these, and none is old enough for the stream's
+    maximum file age to skip it.
     """
+    if first_time is None:
+        first_time = time.time() - files - 2
     bucketed = with_buckets(df, order, rows_per_bucket=max(1, -(-df.count() // files)), max_buckets=files)
     n_buckets = bucketed.agg(F.max(BUCKET)).first()[0]
     paths = []

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -15,16 +16,15 @@ from eddyline.streaming.landing import land_in_order
 from tests.frames import compare
 
 
+# A made-up reading far beyond the data closes every window and fires every timer.
+END_READING = (2 ** 62, "__end__", 4_000_000_000, 0.0, dt.datetime(2100, 1, 1), 0)
+
+
 def _same(a, b):
     ok, msg = compare(a, b.toPandas())
     assert ok, msg
 
 
-def _far_future_row(spark, schema):
-    # A made-up reading far beyond the data, so that every real window closes.
-    return spark.createDataFrame([(2 ** 62, "__end__", 4_000_000_000, 0.0, None, 0)], schema)
-
-
 def test_window_stats_stream_survives_restart(spark, tiny, tmp_path):
     readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
     landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
@@ -41,10 +41,7 @@ def test_window_stats_stream_survives_restart(spark, tiny, tmp_path):
     run()
     for p in paths[3:]:
         os.replace(p, os.path.join(landing, os.path.basename(p)))
-    _far_future_row(spark, readings.schema).write.parquet(os.path.join(landing, "_end"))
-    for f in os.listdir(os.path.join(landing, "_end")):
-        if f.endswith(".parquet"):
-            os.replace(os.path.join(landing, "_end", f), os.path.join(landing, "zz-end.parquet"))
+    _land_end(spark, readings.schema, "seq", landing, END_READING)
     run()
     got = spark.read.parquet(out).where(F.col("sensor_id") != "__end__")
     expected = window_stats(readings.withColumn("rt", ln.seconds_to_ts(F.col("ts"))), "sensor_id", "rt", "10 seconds")
@@ -147,35 +144,34 @@ def test_rise_alerts_stream_matches_batch(spark, tiny, tmp_path):
     runner.use_rocksdb_state(spark)
     readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
     landing = str(tmp_path / "landing")
-    land_in_order(readings, "seq", landing, 4)
-    # A made-up reading far in the future moves the watermark past every pending timer.
-    end = spark.createDataFrame([(2 ** 62, "__end__", 0, 0.0, dt.datetime(2100, 1, 1), 0)], readings.schema)
-    land_in_order(end, "seq", str(tmp_path / "end"), 1)
-    for f in os.listdir(str(tmp_path / "end")):
-        if f.endswith(".parquet"):
-            target = os.path.join(landing, "zzzzz-end.parquet")
-            os.replace(os.path.join(str(tmp_path / "end"), f), target)
-            os.utime(target, (1_800_000_000, 1_800_000_000))  # lands after every data file
+    _land_with_end(spark, readings, "seq", landing, 4, END_READING)
     stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
     runner.drain(stateful.rise_alerts_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
     _same(got, st.rise_alerts(readings, 10))
 
 
+def _land_end(spark, schema, order, landing, end_row):
+    """Land the end row twice, in two later files.
+
+    The first moves the watermark past the data; the second is a data batch
+    that runs with that watermark, so closed windows and due timers are
+    emitted without depending on a trailing empty micro-batch.
+    """
+    for i in range(2):
+        tmp = landing + f"-end{i}"
+        end = spark.createDataFrame([end_row], schema)
+        land_in_order(end, order, tmp, 1, first_time=time.time() + 1 + i)
+        for f in os.listdir(tmp):
+            if f.endswith(".parquet"):
+                os.replace(os.path.join(tmp, f), os.path.join(landing, f"zzzzz-end{i}.parquet"))
+
+
 def _land_with_end(spark, df, order, landing, files, end_row):
     land_in_order(df, order, landing, files)
-    end = spark.createDataFrame([end_row], df.schema)
-    tmp = landing + "-end"
-    land_in_order(end, order, tmp, 1)
-    for f in os.listdir(tmp):
-        if f.endswith(".parquet"):
-            target = os.path.join(landing, "zzzzz-end.parquet")
-            os.replace(os.path.join(tmp, f), target)
-            os.utime(target, (1_800_000_000, 1_800_000_000))  # lands after every data file
+    _land_end(spark, df.schema, order, landing, end_row)
 
 
-# A made-up reading far beyond the data closes every window and fires every timer.
-END_READING = (2 ** 62, "__end__", 4_000_000_000, 0.0, dt.datetime(2100, 1, 1), 0)
 
 
 def test_count_window_stream(spark, tiny, tmp_path):
