@@ -190,3 +190,16 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     if not keep_bucket:
         drop.append(BUCKET)
     return joined.drop(*drop)
+
+
+def cut_if_bucketed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a chained scan when its input spans several buckets.
+
+    Inputs of a single bucket are small and recompute quickly; larger ones are
+    checkpointed to the shared folder between the passes of a job.
+    """
+    from eddyline.session import cut_lineage
+
+    if BUCKET in df.columns and not is_single_bucket(df):
+        return cut_lineage(df)
+    return df

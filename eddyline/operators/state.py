@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eddyline.functions.text import utf16_length
-from eddyline.operators.ordered import keyed_scan
+from eddyline.operators.ordered import cut_if_bucketed, keyed_scan
 from eddyline.session import ship_library
 
 
@@ -227,7 +227,7 @@ def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id"
                       keep_bucket=True)
     starts = F.when(F.col("_prev_clock").isNull() | (F.col("clock_us") - F.col("_prev_clock") > horizon),
                     F.col(order))
-    segmented = keyed_scan(prev.withColumn("_start", starts), [key], [order],
+    segmented = keyed_scan(cut_if_bucketed(prev.withColumn("_start", starts)), [key], [order],
                            running={"_segment": ("max", "_start")})
     schema = f"`{key}` string, _fired bigint, {value} double"
     fired = run_keyed_process(segmented, [key], [order], "clock_us",

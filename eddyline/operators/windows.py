@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import BUCKET, is_single_bucket, keyed_scan, with_buckets
+from eddyline.operators.ordered import BUCKET, cut_if_bucketed, is_single_bucket, keyed_scan, with_buckets
 
 
 def _ts(c: Column | str) -> Column:
@@ -88,7 +88,7 @@ def sessions(df: DataFrame, key: str, time_col: Column | str, gap: str,
     gap_micros = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")  # folded to a constant
     prev = keyed_scan(timed, [key], ["_t", order], previous={"_prev_t": "_t"}, keep_bucket=True)
     opens = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap_micros), F.col("_t"))
-    marked = keyed_scan(prev.withColumn("_open", opens), [key], ["_t", order],
+    marked = keyed_scan(cut_if_bucketed(prev.withColumn("_open", opens)), [key], ["_t", order],
                         running={"_session": ("max", "_open")})
     return marked.groupBy(key, "_session").agg(
         F.max("_t").alias("_last"), F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_temp")

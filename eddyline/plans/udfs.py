@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators import state as st
 from eddyline.operators import udf
-from eddyline.operators.ordered import keyed_scan
+from eddyline.operators.ordered import cut_if_bucketed, keyed_scan
 from eddyline.sources import generators as gen
 from eddyline.sources.lines import seconds_to_ts
 from eddyline.sources.tables import order_feed, readings
@@ -96,7 +96,7 @@ def udf_keyed_process(spark: SparkSession, folder: str, quiet_seconds: int = 60)
     # it: those gaps cut a hot sensor into segments that run in parallel.
     prev = keyed_scan(r, ["sensor_id"], ["seq"], previous={"_prev_clock": "_clock"}, keep_bucket=True)
     starts = F.when(F.col("_prev_clock").isNull() | (F.col("_clock") - F.col("_prev_clock") > quiet), F.col("seq"))
-    segmented = keyed_scan(prev.withColumn("_start", starts), ["sensor_id"], ["seq"],
+    segmented = keyed_scan(cut_if_bucketed(prev.withColumn("_start", starts)), ["sensor_id"], ["seq"],
                            running={"_segment": ("max", "_start")})
     schema = "sensor_id string, first_us bigint, last_us bigint, fired_us bigint, readings bigint"
     out = st.run_keyed_process(segmented, ["sensor_id"], ["seq"], "_clock",

@@ -82,3 +82,20 @@ def ship_library(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="eddyline")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used between the passes of long multi-stage jobs on large inputs, so a lost
+    executor costs a re-read of the checkpoint instead of recomputing every
+    earlier shuffle. Requires ``spark.checkpoint.dir``; without it the frame is
+    returned unchanged (small local runs).
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

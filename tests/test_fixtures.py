@@ -199,3 +199,28 @@ def test_registered_hash_matches_model_on_text_lines(spark, odd):
 def test_reading_line_parse(spark, line, parsed):
     r = spark.createDataFrame([(line,)], "value string").select(parse_reading_line(F.col("value")).alias("p")).first().p
     assert (None if not r.valid else (r.id, r.ts, r.temperature)) == parsed
+
+
+@pytest.mark.parametrize("rows_per_bucket", [None, "2000"])
+def test_rise_alerts_equal_sequential_model(spark, odd, rows_per_bucket):
+    """The segmented, distributed rise alert equals one sequential pass per sensor."""
+    import duckdb
+
+    pdf = duckdb.sql(f"""SELECT sensor_id, seq, temperature, epoch_us(ingest_time) AS c
+                         FROM '{odd}/sensor_readings.parquet' WHERE temperature IS NOT NULL
+                         ORDER BY sensor_id, seq""").df()
+    expected = []
+    for sid, g in pdf.groupby("sensor_id", sort=False):
+        state = {}
+        for t, c in zip(g.temperature, g.c):
+            expected += [(sid, w, float(x)) for w, x in st.rise_step(state, float(t), int(c), 10_000_000)]
+        expected += [(sid, w, float(x)) for w, x in st.rise_flush(state)]
+    readings = spark.read.parquet(f"{odd}/sensor_readings.parquet")
+    if rows_per_bucket:
+        spark.conf.set("spark.eddyline.rowsPerBucket", rows_per_bucket)
+    try:
+        got = st.rise_alerts(readings, 10).select(
+            "sensor_id", F.unix_micros("fired_at").alias("w"), "temperature").collect()
+    finally:
+        spark.conf.unset("spark.eddyline.rowsPerBucket")
+    assert sorted((r.sensor_id, r.w, r.temperature) for r in got) == sorted(expected)
