@@ -382,3 +382,69 @@ def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFra
                                lambda: DelayedTimerProcess(delay_seconds * 1_000_000), schema)
     return out.select("kind", "sensor_id", "seq", F.col("id_length").cast("int").alias("id_length"),
                       F.timestamp_micros("fire_us").alias("fire_at"))
+
+
+# ---------------------------------------------------------------- row frames in event-time order
+
+class OverRowsProcessor(StatefulProcessor):
+    """Count and mean over each reading and the ``preceding`` readings before it, in event-time order.
+
+    Rows wait in state until the watermark passes their event time, then leave
+    in (event time, seq) order; the last ``preceding`` released values form the
+    frame of the next row. A row behind the watermark on arrival is dropped by
+    the stream, so the delay must cover the feed's lateness.
+    """
+
+    def __init__(self, preceding: int = 2):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("frame", StructType([StructField("b", BinaryType())]))
+
+    def _load(self):
+        return pickle.loads(self.state.get()[0]) if self.state.exists() else ([], [])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        waiting, tail = self._load()
+        for pdf in rows:
+            for ts, seq, t in zip(pdf["ts"].to_numpy(), pdf["seq"].to_numpy(), pdf["temperature"].to_numpy()):
+                waiting.append((int(ts), int(seq), _clean(t)))
+                self.handle.registerTimer(int(ts) * 1000)
+        self.state.update((pickle.dumps((waiting, tail)),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        waiting, tail = self._load()
+        limit = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        due = sorted(r for r in waiting if r[0] <= limit)
+        if not due:
+            return
+        waiting = [r for r in waiting if r[0] > limit]
+        out = []
+        for ts, seq, t in due:
+            frame = (tail + [t])[-(self.preceding + 1):]
+            present = [x for x in frame if x is not None]
+            out.append((seq, key[0], ts, len(frame), sum(present) / len(present) if present else None))
+            tail = frame[-self.preceding:] if self.preceding else []
+        self.state.update((pickle.dumps((waiting, tail)),))
+        yield pd.DataFrame.from_records(out, columns=["seq", "sensor_id", "ts", "cnt", "avg_temp"])
+
+    def close(self) -> None:
+        pass
+
+
+def over_rows_stream(readings: DataFrame, preceding: int = 2, delay: str = "5 days") -> DataFrame:
+    """Row-frame count and mean per sensor, each row emitted once the watermark passes it."""
+    from pyspark.sql import functions as F
+
+    ship_library(readings.sparkSession)
+    timed = readings.select("sensor_id", "seq", "ts", "temperature", F.timestamp_seconds("ts").alias("rt")) \
+        .withWatermark("rt", delay)
+    schema = StructType([StructField("seq", LongType()), StructField("sensor_id", StringType()),
+                         StructField("ts", LongType()), StructField("cnt", LongType()),
+                         StructField("avg_temp", DoubleType())])
+    out = timed.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=OverRowsProcessor(preceding), outputStructType=schema,
+        outputMode="Append", timeMode="EventTime")
+    return out.select("seq", "sensor_id", F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")

@@ -241,3 +241,25 @@ def test_jdbc_merge_per_micro_batch(spark, tiny, tmp_path):
                                                           "temperature"), str(tmp_path / "ckpt"))
     back = jdbc.read_table(spark, url, "SENSOR").toDF("id", "times", "temperature")
     _same(back, connectors.sensor_jdbc_upsert(spark, tiny))
+
+
+def test_over_rows_stream_released_by_watermark(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    landing = str(tmp_path / "landing")
+    _land_with_end(spark, readings, "seq", landing, 4, END_READING)
+    stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(stateful.over_rows_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    from eddyline.operators.windows import over_rows
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
+    _same(got, over_rows(readings, 2))
+
+
+def test_dedup_stream_keeps_first_arrival(spark, tiny, tmp_path):
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    landing = str(tmp_path / "landing")
+    _land_with_end(spark, readings, "seq", landing, 4, END_READING)
+    stream = line_stream(spark, landing, readings.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(jobs.dedup_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
+    _same(got, agg.first_arrivals(readings).select("seq", "sensor_id", "ts", "temperature"))
