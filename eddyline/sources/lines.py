@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.functions.parsing import field, split_fields, strict_double, strict_integer
+from eddyline.functions.parsing import (DECIMAL_PATTERN, INTEGER_PATTERN, field, split_fields, strict_double,
+                                        strict_integer, trim_pad)
 
 # Largest epoch milliseconds a Spark timestamp holds (microseconds in a long).
 MAX_EPOCH_MS = 9_223_372_036_854_775
@@ -55,8 +56,32 @@ def parse_reading_line(value: Column, millis: Column | bool = False) -> Column:
     )
 
 
-def _with_reading_parse(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_p", parse_reading_line(F.col("value"), F.col("channel") == "kafka"))
+def _trimmed_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add ``_n`` (number of fields), ``_f1`` (raw) and ``_t2``.. (padding stripped).
+
+    Splitting once into columns keeps each field's text computed a single time
+    and the generated code small, instead of repeating the split inside every
+    validity test and cast.
+    """
+    fields = split_fields(F.col("value"))
+    return lines.select("*", F.size(fields).alias("_n"), field(fields, 1).alias("_f1"),
+                        *[trim_pad(field(fields, k)).alias(f"_t{k}") for k in range(2, count + 1)])
+
+
+def _reading_columns(lines: DataFrame) -> DataFrame:
+    """Parsed reading columns plus ``_valid``, computed in two narrow projections."""
+    f = _trimmed_fields(lines, 3)
+    is_ms = F.col("channel") == "kafka"
+    raw_time = F.when(F.col("_t2").rlike(INTEGER_PATTERN), F.col("_t2").try_cast("bigint"))
+    d = F.col("_t3").try_cast("double")
+    temperature = F.when(F.col("_t3").rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    typed = f.select("*", raw_time.alias("_time"), temperature.alias("temperature"))
+    event_ms = F.when(is_ms, F.col("_time")).otherwise(F.try_multiply(F.col("_time"), F.lit(1000)))
+    return typed.select(
+        "*", ((F.col("_n") >= 3) & F.col("_time").isNotNull() & F.col("temperature").isNotNull()).alias("_valid"),
+        F.col("_f1").alias("id"), event_ms.alias("event_ms"),
+        F.when(is_ms, floor_seconds(F.col("_time"))).otherwise(F.col("_time")).alias("ts"),
+        millis_to_ts(event_ms).alias("rt"))
 
 
 def parsed_readings(lines: DataFrame) -> DataFrame:
@@ -65,15 +90,12 @@ def parsed_readings(lines: DataFrame) -> DataFrame:
     Seconds on ``socket`` and ``file`` channels, milliseconds on ``kafka``.
     Repeated lines are kept; every valid line gives one row.
     """
-    p = _with_reading_parse(lines)
-    return p.where(F.col("_p.valid")).select(
-        "line_id", "_p.id", "_p.event_ms", "_p.ts", "_p.temperature", "_p.rt")
+    return _reading_columns(lines).where("_valid").select("line_id", "id", "event_ms", "ts", "temperature", "rt")
 
 
 def rejected_readings(lines: DataFrame) -> DataFrame:
     """Reading lines that do not parse: line_id, channel, value unchanged."""
-    p = _with_reading_parse(lines)
-    return p.where(~F.col("_p.valid")).select("line_id", "channel", "value")
+    return _reading_columns(lines).where(~F.col("_valid")).select("line_id", "channel", "value")
 
 
 def parse_order_line(value: Column) -> Column:
@@ -93,17 +115,28 @@ def parse_order_line(value: Column) -> Column:
     )
 
 
+def _order_columns(lines: DataFrame) -> DataFrame:
+    """Parsed order columns plus ``_valid``, computed in two narrow projections."""
+    f = _trimmed_fields(lines, 4)
+
+    def integer(c: str, t: str):
+        return F.when(F.col(c).rlike(INTEGER_PATTERN), F.col(c).try_cast(t))
+
+    typed = f.select("*", integer("_t2", "int").alias("user_id"), integer("_t3", "int").alias("money"),
+                     integer("_t4", "bigint").alias("ts"))
+    valid = (F.col("_n") >= 4) & F.col("user_id").isNotNull() & F.col("money").isNotNull() & F.col("ts").isNotNull()
+    return typed.select("*", valid.alias("_valid"), F.col("_f1").alias("order_id"),
+                        seconds_to_ts(F.col("ts")).alias("rt"))
+
+
 def parsed_orders(lines: DataFrame) -> DataFrame:
     """Valid order lines: line_id, order_id, user_id, money, ts, rt."""
-    p = lines.withColumn("_p", parse_order_line(F.col("value")))
-    return p.where(F.col("_p.valid")).select(
-        "line_id", "_p.order_id", "_p.user_id", "_p.money", "_p.ts", "_p.rt")
+    return _order_columns(lines).where("_valid").select("line_id", "order_id", "user_id", "money", "ts", "rt")
 
 
 def rejected_orders(lines: DataFrame) -> DataFrame:
     """Order lines that do not parse: line_id and value unchanged."""
-    p = lines.withColumn("_p", parse_order_line(F.col("value")))
-    return p.where(~F.col("_p.valid")).select("line_id", "value")
+    return _order_columns(lines).where(~F.col("_valid")).select("line_id", "value")
 
 
 def split_cast_fields(lines: DataFrame) -> DataFrame:
