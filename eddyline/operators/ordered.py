@@ -37,6 +37,7 @@ SINGLE = "single_bucket"
 # quantile pass.
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 65_536
+SAMPLE_PER_BUCKET = 200
 
 
 ROWS_PER_BUCKET_CONF = "spark.eddyline.rowsPerBucket"
@@ -46,9 +47,9 @@ def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
                   min_buckets: int = 1, max_buckets: int = MAX_BUCKETS) -> list[float]:
     """Split points that cut ``order_col`` into buckets of about equal row count.
 
-    A count fixes the number of buckets; one aggregate pass then computes
-    exactly that many approximate quantiles. Only the split points (at most
-    ``max_buckets - 1`` numbers) reach the driver. ``rows_per_bucket`` defaults
+    A count fixes the number of buckets; one aggregate pass over a sample then
+    computes exactly that many approximate quantiles. Only the split points (at
+    most ``max_buckets - 1`` numbers) reach the driver. ``rows_per_bucket`` defaults
     to the session setting ``spark.eddyline.rowsPerBucket``.
     """
     if rows_per_bucket is None:
@@ -58,8 +59,13 @@ def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int | None = N
     if nb <= 1:
         return []
     probs = [j / nb for j in range(1, nb)]
-    # Accuracy 4 * nb keeps each bucket within about a quarter of its target size.
-    q = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 4 * nb))).first()[0]
+    # Quantiles come from a seeded sample of about SAMPLE_PER_BUCKET rows per
+    # bucket: the global aggregate then merges small per-partition sketches,
+    # whatever the input size. Accuracy 4 * nb keeps each bucket within about a
+    # quarter of its target size.
+    fraction = min(1.0, SAMPLE_PER_BUCKET * nb / n)
+    source = df.select(order_col) if fraction >= 1.0 else df.select(order_col).sample(fraction=fraction, seed=17)
+    q = source.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 4 * nb))).first()[0]
     return sorted({float(v) for v in q or [] if v is not None})
 
 
