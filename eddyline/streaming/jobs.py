@@ -81,7 +81,7 @@ def dedup_stream(readings: DataFrame, delay: str = "5 days") -> DataFrame:
 
 
 def run_window_stats(spark, landing: str, out: str, checkpoint: str, schema, size: str = "10 seconds",
-                     delay: str = "5 days", max_files_per_trigger: int = 1):
+                     delay: str = "5 days", max_files_per_trigger: int = 1, partitions: int | None = None):
     """Drain the reading files in ``landing`` through the windowed statistics into ``out``.
 
     Calling it again with the same checkpoint after more files land continues
@@ -91,11 +91,12 @@ def run_window_stats(spark, landing: str, out: str, checkpoint: str, schema, siz
     from eddyline.streaming.runner import drain
 
     stream = line_stream(spark, landing, schema, fmt="parquet", max_files_per_trigger=max_files_per_trigger)
-    drain(window_stats_stream(stream, size, delay), out, checkpoint)
+    drain(window_stats_stream(stream, size, delay), out, checkpoint, partitions=partitions)
     return spark.read.parquet(out)
 
 
-def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                     partitions: int | None = None):
     """Count words over the text files in ``landing`` as a stream, drained to the end.
 
     Each micro-batch replaces ``out`` with the complete counts so far, so the
@@ -109,7 +110,7 @@ def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_p
     def keep_latest(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    drain_batches(word_count_any(stream), keep_latest, checkpoint, output_mode="complete")
+    drain_batches(word_count_any(stream), keep_latest, checkpoint, output_mode="complete", partitions=partitions)
     return spark.read.parquet(out)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,26 +19,50 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries with ``n`` state partitions (fixed in the checkpoint at first start).
+
+    Each micro-batch runs one task per state partition, so a small feed wants
+    few and a large one many; a restarted query keeps its original count.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def drain(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-          fmt: str = "parquet", partition_by: list[str] | None = None) -> StreamingQuery:
+          fmt: str = "parquet", partition_by: list[str] | None = None,
+          partitions: int | None = None) -> StreamingQuery:
     """Process everything available now into a file sink, then stop.
 
     The sink and the checkpoint together give exactly-once output: a query
     restarted from the same checkpoint resumes after the last committed batch.
+    ``partitions`` sets the state partitions of a new query.
     """
     writer = (stream.writeStream.format(fmt).outputMode(output_mode)
               .option("path", path).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start()
-    query.awaitTermination()
+    with state_partitions(stream.sparkSession, partitions):
+        query = writer.start()
+        query.awaitTermination()
     return query
 
 
-def drain_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+def drain_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append",
+                  partitions: int | None = None) -> StreamingQuery:
     """Process everything available now through ``foreachBatch(fn)``, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(fn).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with state_partitions(stream.sparkSession, partitions):
+        query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+                 .foreachBatch(fn).trigger(availableNow=True).start())
+        query.awaitTermination()
     return query
