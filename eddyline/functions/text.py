@@ -1,6 +1,7 @@
-"""String functions that reproduce the JVM string semantics of the source jobs.
+"""String functions with JVM string semantics.
 
-Java measures strings in UTF-16 code units, splits words with a rule that drops
+Records in these feeds are produced and printed by JVM services, which measure
+strings in UTF-16 code units, splits words with a rule that drops
 trailing empty tokens, hashes strings with a 31-based polynomial over those
 units and prints doubles as their shortest round-trip text. Spark's own
 ``length``, ``split``, ``hash`` and casts differ in each case, so these

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from eddyline.operators.projection import as_reading_table
 from eddyline.sinks import jdbc, kafka, keyvalue
-from eddyline.sinks.files import write_csv_table
 from eddyline.sources.tables import readings, sensor_target
 
 CSV_SOURCE_VIEW = "sensor_csv_source"

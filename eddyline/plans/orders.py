@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators import windows as win
 from eddyline.plans.lines import _int_sql
 from eddyline.sources.lines import millis_to_ts, parsed_orders, rejected_orders
 from eddyline.sources.tables import order_feed, order_lines

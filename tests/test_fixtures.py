@@ -14,6 +14,7 @@ from eddyline.operators import windows as win
 from eddyline.sinks.jdbc import latest_per_id
 from eddyline.sources.lines import parse_reading_line, seconds_to_ts
 
+# Small made-up readings with ties, out-of-order times and a late row.
 READINGS = [
     (1, "a", 4, 20.0), (2, "a", 1, 30.0), (3, "b", 5, 31.5), (4, "a", 10, 40.5), (5, "b", 12, 31.5),
     (6, "a", 9, 25.0), (7, "b", 12, 8.0), (8, "a", 18, 25.0), (9, "b", 14, 8.0), (10, "a", 78, 26.0),
@@ -106,6 +107,7 @@ def test_late_and_too_late_readings(readings):
     assert sum(1 for c in classes.values() if c == late.ON_TIME) == 9
 
 
+# Made-up orders: on-time, late and too-late rows for 5 s windows.
 ORDERS = [
     (1, "o1", 1, 10, 1), (2, "o2", 2, 7, 3), (3, "o3", 1, 20, 4), (4, "o4", 1, 5, 8), (5, "o5", 1, 30, 2),
     (6, "o6", 3, 9, 0), (7, "o7", 2, 1, 67), (8, "o8", 1, 2, 4), (9, "o9", 2, 4, 68), (10, "o10", 1, 50, 3),
@@ -124,6 +126,7 @@ def test_late_orders_emit_corrections(spark):
                    (3, 0, 1, 9)]
 
 
+# Made-up (clock, temperature) series per case and the alerts each must raise.
 RISE_CASES = [
     ([(0, 1), (2, 2), (6, 3), (13, 4)], [(12, 3), (23, 4)]),
     ([(0, 1), (2, 2), (5, 2)], [(12, 2)]),

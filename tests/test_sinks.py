@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eddyline.plans import connectors
 from eddyline.sinks import jdbc, keyvalue
+from eddyline.sinks.files import write_csv_table
 
 
 def _derby_url() -> str:
@@ -46,7 +47,7 @@ def test_hash_sink_writes_latest_values(spark, tiny, tmp_path):
 def test_csv_export_round_trip(spark, tiny, tmp_path):
     rows = connectors.sensor_csv_export(spark, tiny)
     path = str(tmp_path / "csv")
-    connectors.write_csv_table(rows, path)
+    write_csv_table(rows, path)
     back = spark.read.schema("id string, temperature double").csv(path)
     assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
 
