@@ -1,9 +1,9 @@
 """String functions with JVM string semantics.
 
 Records in these feeds are produced and printed by JVM services, which measure
-strings in UTF-16 code units, splits words with a rule that drops
-trailing empty tokens, hashes strings with a 31-based polynomial over those
-units and prints doubles as their shortest round-trip text. Spark's own
+strings in UTF-16 code units, split words with a rule that drops trailing
+empty tokens, hash strings with a 31-based polynomial over those units and
+print doubles as their shortest round-trip text. Spark's own
 ``length``, ``split``, ``hash`` and casts differ in each case, so these
 expressions rebuild the JVM behaviour from built-in SQL functions.
 """
