@@ -389,10 +389,12 @@ def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFra
 class OverRowsProcessor(StatefulProcessor):
     """Count and mean over each reading and the ``preceding`` readings before it, in event-time order.
 
-    Rows wait in state until the watermark passes their event time, then leave
-    in (event time, seq) order; the last ``preceding`` released values form the
-    frame of the next row. A row behind the watermark on arrival is dropped by
-    the stream, so the delay must cover the feed's lateness.
+    Rows wait in a map state keyed by event time until the watermark passes
+    that time; the timer of each time then releases its rows in seq order, and
+    the last ``preceding`` released values form the frame of the next row.
+    Only the rows still inside the watermark delay are held, each read once.
+    A row behind the watermark on arrival is dropped by the stream, so the
+    delay must cover the feed's lateness.
     """
 
     def __init__(self, preceding: int = 2):
@@ -400,34 +402,36 @@ class OverRowsProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("frame", StructType([StructField("b", BinaryType())]))
-
-    def _load(self):
-        return pickle.loads(self.state.get()[0]) if self.state.exists() else ([], [])
+        self.waiting = handle.getMapState("waiting", StructType([StructField("ts", LongType())]),
+                                          StructType([StructField("rows", BinaryType())]))
+        self.tail = handle.getValueState("tail", StructType([StructField("b", BinaryType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        waiting, tail = self._load()
+        arrived: dict[int, list] = {}
         for pdf in rows:
             for ts, seq, t in zip(pdf["ts"].to_numpy(), pdf["seq"].to_numpy(), pdf["temperature"].to_numpy()):
-                waiting.append((int(ts), int(seq), _clean(t)))
-                self.handle.registerTimer(int(ts) * 1000)
-        self.state.update((pickle.dumps((waiting, tail)),))
+                arrived.setdefault(int(ts), []).append((int(seq), _clean(t)))
+        for ts, new in arrived.items():
+            held = pickle.loads(self.waiting.getValue((ts,))[0]) if self.waiting.containsKey((ts,)) else []
+            if not held:
+                self.handle.registerTimer(ts * 1000)
+            self.waiting.updateValue((ts,), (pickle.dumps(held + new),))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        waiting, tail = self._load()
-        limit = expiredTimerInfo.getExpiryTimeInMs() // 1000
-        due = sorted(r for r in waiting if r[0] <= limit)
-        if not due:
+        ts = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        if not self.waiting.containsKey((ts,)):
             return
-        waiting = [r for r in waiting if r[0] > limit]
+        due = sorted(pickle.loads(self.waiting.getValue((ts,))[0]))
+        self.waiting.removeKey((ts,))
+        tail = pickle.loads(self.tail.get()[0]) if self.tail.exists() else []
         out = []
-        for ts, seq, t in due:
+        for seq, t in due:
             frame = (tail + [t])[-(self.preceding + 1):]
             present = [x for x in frame if x is not None]
             out.append((seq, key[0], ts, len(frame), sum(present) / len(present) if present else None))
             tail = frame[-self.preceding:] if self.preceding else []
-        self.state.update((pickle.dumps((waiting, tail)),))
+        self.tail.update((pickle.dumps(tail),))
         yield pd.DataFrame.from_records(out, columns=["seq", "sensor_id", "ts", "cnt", "avg_temp"])
 
     def close(self) -> None:
