@@ -41,3 +41,14 @@ def classify_batches(classified: str, marks: str, order: str, event: str, size:
             os.path.join(marks, f"batch_id={batch_id}"))
 
     return apply
+
+
+def late_totals_from_classified(spark, classified: str, key: str, value: str, order: str) -> DataFrame:
+    """Window results with allowed lateness from the classified micro-batches.
+
+    Every emission is identified by (key, window, emission number), all
+    derived from the rows' arrival order, so recomputing after a restart or a
+    replayed batch yields the same rows, never a second copy.
+    """
+    rows = spark.read.parquet(classified).drop("batch_id")
+    return late.late_allowed_sums(rows, key, value, order)

@@ -263,3 +263,16 @@ def test_dedup_stream_keeps_first_arrival(spark, tiny, tmp_path):
     runner.drain(jobs.dedup_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__")
     _same(got, agg.first_arrivals(readings).select("seq", "sensor_id", "ts", "temperature"))
+
+
+def test_late_order_totals_on_a_stream(spark, tiny, tmp_path):
+    from eddyline.operators import lateness as late
+    from eddyline.streaming.lateness import classify_batches, late_totals_from_classified
+    orders = ln.parsed_orders(spark.read.parquet(f"{tiny}/order_lines.parquet"))
+    stream = _stream_of(spark, orders, "line_id", tmp_path, files=4)
+    classified, marks = str(tmp_path / "classified"), str(tmp_path / "marks")
+    runner.drain_batches(stream, classify_batches(classified, marks, "line_id", "ts", 5, 3, 60), str(tmp_path / "ck"))
+    got = late_totals_from_classified(spark, classified, "user_id", "money", "line_id")
+    expected = late.late_allowed_sums(late.lateness_classes(orders, "line_id", "ts", 5, 3, 60),
+                                      "user_id", "money", "line_id")
+    _same(got, expected)
