@@ -77,3 +77,5 @@ SELECT line_id,
        value = '' AS is_empty
 FROM text_lines
 """
+
+GZIP_FILE_LINES_SQL = "SELECT file_name, value FROM text_lines WHERE file_name LIKE '%.gz'"
