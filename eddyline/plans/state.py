@@ -88,6 +88,34 @@ def sensor_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return st.rise_alerts(readings(spark, folder), 10)
 
 
+# The rise alert as a recursive walk over each sensor's readings in arrival
+# order, carrying the previous temperature and the pending deadline (µs).
+SENSOR_RISE_ALERTS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT sensor_id, temperature AS t, epoch_us(ingest_time) AS c,
+         row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn
+  FROM sensor_readings WHERE temperature IS NOT NULL),
+w(sensor_id, rn, prev, deadline, fired_at, fired_t) AS (
+  SELECT sensor_id, rn, t, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) FROM r WHERE rn = 1
+  UNION ALL
+  SELECT r.sensor_id, r.rn, r.t,
+         CASE WHEN w.deadline IS NOT NULL AND w.deadline < r.c
+                THEN CASE WHEN r.t > w.prev THEN r.c + 10000000 END
+              WHEN r.t > w.prev AND w.deadline IS NULL THEN r.c + 10000000
+              WHEN r.t < w.prev THEN NULL
+              ELSE w.deadline END,
+         CASE WHEN w.deadline IS NOT NULL AND w.deadline < r.c THEN w.deadline END,
+         CASE WHEN w.deadline IS NOT NULL AND w.deadline < r.c THEN w.prev END
+  FROM w JOIN r ON r.sensor_id = w.sensor_id AND r.rn = w.rn + 1)
+SELECT sensor_id, make_timestamp(fired_at) AS fired_at, fired_t AS temperature FROM w WHERE fired_at IS NOT NULL
+UNION ALL
+SELECT w.sensor_id, make_timestamp(w.deadline), w.prev
+FROM w JOIN (SELECT sensor_id, MAX(rn) AS last_rn FROM r GROUP BY sensor_id) e
+  ON e.sensor_id = w.sensor_id AND e.last_rn = w.rn
+WHERE w.deadline IS NOT NULL
+"""
+
+
 def sensor_delayed_timer(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's id length, and a per-sensor timer five seconds after each arrival."""
     return st.delayed_timers(readings(spark, folder), 5)
