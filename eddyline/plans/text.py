@@ -79,3 +79,22 @@ FROM text_lines
 """
 
 GZIP_FILE_LINES_SQL = "SELECT file_name, value FROM text_lines WHERE file_name LIKE '%.gz'"
+
+# The 31-based string hash over UTF-16 code units, times 23, as a signed 32-bit int:
+# code points above U+FFFF become a surrogate pair before the fold.
+STRING_HASH_UDF_SQL = """
+WITH u AS (
+  SELECT line_id, flatten(list_transform(range(1, length(value) + 1), lambda i:
+           CASE WHEN unicode(substring(value, i, 1)) < 65536 THEN [unicode(substring(value, i, 1))]
+                ELSE [55296 + ((unicode(substring(value, i, 1)) - 65536) >> 10),
+                      56320 + ((unicode(substring(value, i, 1)) - 65536) & 1023)] END)) AS units
+  FROM text_lines),
+h AS (
+  SELECT line_id, CASE WHEN len(units) = 0 THEN 0
+                       ELSE list_reduce(list_transform(units, lambda x: CAST(x AS BIGINT)),
+                                        lambda acc, x: (acc * 31 + x) % 4294967296) END AS h
+  FROM u)
+SELECT line_id, CAST(CASE WHEN (h * 23) % 4294967296 >= 2147483648 THEN (h * 23) % 4294967296 - 4294967296
+                          ELSE (h * 23) % 4294967296 END AS INTEGER) AS value_hash
+FROM h
+"""
