@@ -57,3 +57,6 @@ def source_sequence(spark: SparkSession, folder: str) -> DataFrame:
 PARTITION_GLOBAL_SQL = "SELECT CAST(0 AS INTEGER) AS partition_id, COUNT(DISTINCT sensor_id) AS rows FROM sensor_readings"
 SOURCE_SEQUENCE_SQL = "SELECT range AS id FROM range(0, (SELECT COUNT(*) FROM sensor_readings) + 1)"
 SEQUENCE_FILTER_TOTAL_SQL = "SELECT COUNT(*) - 10 FROM sensor_readings"
+PARTITION_BY_KEY_SQL = """
+SELECT sensor_id, COUNT(*) AS rows, CAST(1 AS INTEGER) AS partitions FROM sensor_readings GROUP BY sensor_id
+"""
