@@ -126,3 +126,17 @@ def window_rows_stream(readings: DataFrame, size: str = "15 seconds", delay: str
     return held.select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                        F.explode("rows").alias("r")).select(
         "r.seq", "sensor_id", "r.ts", "r.temperature", "window_start", "window_end")
+
+
+def lines_window_stats_stream(lines: DataFrame, size: str = "10 seconds", delay: str = "5 days") -> DataFrame:
+    """Raw reading lines parsed on the fly, then count and mean per id and window."""
+    parsed = ln.parsed_readings(lines).withWatermark("rt", delay)
+    return win.window_stats(parsed, "id", "rt", size)
+
+
+def lines_jump_alerts_stream(lines: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Raw reading lines parsed on the fly, then jump alerts per id in line order."""
+    from eddyline.streaming.stateful import jump_alerts_stream
+
+    return jump_alerts_stream(ln.parsed_readings(lines), threshold, key="id", order="line_id") \
+        .select("line_id", "id", "temperature", "prev_temperature")

@@ -84,13 +84,20 @@ class RunningCountProcessor(StatefulProcessor):
         pass
 
 
-def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts on a stream; the previous temperature per sensor is state."""
+def jump_alerts_stream(readings: DataFrame, threshold: float = 10.0, key: str = "sensor_id",
+                       order: str = "seq") -> DataFrame:
+    """Jump alerts on a stream; the previous temperature per key is state.
+
+    ``key`` and ``order`` name the id and arrival columns (``id`` and
+    ``line_id`` for parsed raw lines); the output keeps those names.
+    """
     ship_library(readings.sparkSession)
-    rows = readings.select("seq", "sensor_id", "temperature")
-    return rows.groupBy("sensor_id").transformWithStateInPandas(
+    rows = readings.select(readings[order].alias("seq"), readings[key].alias("sensor_id"), "temperature")
+    alerts = rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(threshold), outputStructType=JUMP_OUTPUT,
         outputMode="Append", timeMode="None")
+    return alerts.withColumnRenamed("seq", order).withColumnRenamed("sensor_id", key) \
+        if (order, key) != ("seq", "sensor_id") else alerts
 
 
 def running_count_stream(df: DataFrame, key: str, order: str = "seq") -> DataFrame:

@@ -276,3 +276,33 @@ def test_late_order_totals_on_a_stream(spark, tiny, tmp_path):
     expected = late.late_allowed_sums(late.lateness_classes(orders, "line_id", "ts", 5, 3, 60),
                                       "user_id", "money", "line_id")
     _same(got, expected)
+
+
+def test_lines_jump_alerts_stream_with_restart(spark, tiny, tmp_path):
+    runner.use_rocksdb_state(spark)
+    lines = spark.read.parquet(f"{tiny}/reading_lines.parquet")
+    staged, landing = str(tmp_path / "staged"), str(tmp_path / "landing")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    paths = land_in_order(lines, "line_id", staged, 4)
+    os.makedirs(landing)
+    for batch in (paths[:2], paths[2:]):
+        for p in batch:
+            os.replace(p, os.path.join(landing, os.path.basename(p)))
+        stream = line_stream(spark, landing, lines.schema, fmt="parquet", max_files_per_trigger=1)
+        runner.drain(jobs.lines_jump_alerts_stream(stream), out, ckpt)
+    expected = st.jump_alerts(ln.parsed_readings(lines), 10.0, key="id", order="line_id").select(
+        "line_id", "id", "temperature", "prev_temperature")
+    _same(spark.read.parquet(out), expected)
+
+
+def test_lines_window_stats_stream(spark, tiny, tmp_path):
+    lines = spark.read.parquet(f"{tiny}/reading_lines.parquet")
+    landing = str(tmp_path / "landing")
+    # A made-up valid line far beyond the data closes every window.
+    end = (2 ** 62, "file", "end", "__end__,4000000000,0.0", dt.datetime(2100, 1, 1))
+    _land_with_end(spark, lines, "line_id", landing, 3, end)
+    stream = line_stream(spark, landing, lines.schema, fmt="parquet", max_files_per_trigger=1)
+    runner.drain(jobs.lines_window_stats_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    got = spark.read.parquet(str(tmp_path / "out")).where(F.col("id") != "__end__")
+    expected = window_stats(ln.parsed_readings(lines), "id", "rt", "10 seconds")
+    _same(got, expected)
