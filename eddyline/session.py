@@ -31,11 +31,20 @@ def build_session(app_name: str = "eddyline", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (for example over Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # a Connect session has no SparkContext
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if set."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not value and sc is not None:
+        value = sc.getConf().get("spark.checkpoint.dir", None)
     return value or None
 
 
@@ -45,7 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if root is None:
         root = fallback
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc = _context(spark)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -67,7 +78,9 @@ def ship_library(spark: SparkSession) -> None:
     ``eddyline``; when the package is not installed on them, a zip of it is
     added with ``addPyFile``, which Spark distributes to every executor.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:  # remote sessions ship code through the server's own setup
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return
@@ -96,6 +109,7 @@ def cut_lineage(df):
     root = checkpoint_root(spark)
     if root is None:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
