@@ -83,3 +83,21 @@ def test_generated_order_query_follows_the_feed(spark, tiny):
     out = udfs.generate_orders(spark, tiny)
     assert out.count() == feed.count()
     assert out.agg(F.min("created_ms")).first()[0] == feed.agg(F.min("created_ms")).first()[0]
+
+
+def test_hot_key_is_cut_into_bounded_chunks(spark):
+    """A key with a third of all rows still reaches each window task in bucket-sized chunks."""
+    from eddyline.operators.ordered import BUCKET, keyed_scan, with_buckets
+
+    # Made-up feed: every third row belongs to one hot key, the rest to 500 others.
+    feed = spark.range(0, 30_000).select(
+        (F.col("id") * 7).alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
+        .alias("sensor_id"))
+    bucketed = with_buckets(feed, "seq", rows_per_bucket=2_000)
+    chunks = bucketed.groupBy("sensor_id", BUCKET).count()
+    assert chunks.agg(F.max("count")).first()[0] <= 1.5 * 2_000 / 3 + 50
+    assert bucketed.select(BUCKET).distinct().count() >= 12
+    counted = keyed_scan(bucketed, ["sensor_id"], ["seq"], running={"n": ("count", "*")})
+    hot = counted.where("sensor_id = 'hot'").agg(F.max("n"), F.count(F.lit(1))).first()
+    assert hot[0] == hot[1] == 10_000
