@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators import lateness as late
 from eddyline.operators import windows as win
+from eddyline.operators.ordered import BUCKET, with_buckets
 from eddyline.sources.lines import parsed_orders, seconds_to_ts
 from eddyline.sources.tables import order_feed, order_lines, readings
 
@@ -105,7 +106,10 @@ GROUP BY sensor_id, ws
 
 
 def _order_classes(spark: SparkSession, folder: str) -> DataFrame:
-    return late.lateness_classes(parsed_orders(order_lines(spark, folder)), "line_id", "ts", 5, 3, 60)
+    # Buckets are cut on the stored lines, so sizing them counts the table
+    # instead of parsing every line twice; parsing only removes rows.
+    lines = with_buckets(order_lines(spark, folder), "line_id")
+    return late.lateness_classes(parsed_orders(lines, keep=(BUCKET,)), "line_id", "ts", 5, 3, 60)
 
 
 def order_late_allowed_totals(spark: SparkSession, folder: str) -> DataFrame:

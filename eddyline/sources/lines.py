@@ -84,13 +84,15 @@ def _reading_columns(lines: DataFrame) -> DataFrame:
         millis_to_ts(event_ms).alias("rt"))
 
 
-def parsed_readings(lines: DataFrame) -> DataFrame:
+def parsed_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid reading lines: line_id, id, event_ms, ts, temperature, rt.
 
     Seconds on ``socket`` and ``file`` channels, milliseconds on ``kafka``.
-    Repeated lines are kept; every valid line gives one row.
+    Repeated lines are kept; every valid line gives one row. ``keep`` names
+    input columns carried through unchanged (such as an arrival bucket).
     """
-    return _reading_columns(lines).where("_valid").select("line_id", "id", "event_ms", "ts", "temperature", "rt")
+    return _reading_columns(lines).where("_valid").select(
+        "line_id", "id", "event_ms", "ts", "temperature", "rt", *keep)
 
 
 def rejected_readings(lines: DataFrame) -> DataFrame:
@@ -129,9 +131,10 @@ def _order_columns(lines: DataFrame) -> DataFrame:
                         seconds_to_ts(F.col("ts")).alias("rt"))
 
 
-def parsed_orders(lines: DataFrame) -> DataFrame:
-    """Valid order lines: line_id, order_id, user_id, money, ts, rt."""
-    return _order_columns(lines).where("_valid").select("line_id", "order_id", "user_id", "money", "ts", "rt")
+def parsed_orders(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid order lines: line_id, order_id, user_id, money, ts, rt (and the ``keep`` columns)."""
+    return _order_columns(lines).where("_valid").select(
+        "line_id", "order_id", "user_id", "money", "ts", "rt", *keep)
 
 
 def rejected_orders(lines: DataFrame) -> DataFrame:
