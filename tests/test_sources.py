@@ -65,3 +65,18 @@ def test_labelled_rows_written_to_files(spark, tiny, tmp_path):
     back = spark.read.parquet(path)
     counts = {r.label: r["count"] for r in back.groupBy("label").count().collect()}
     assert counts == {"readings": readings.count(), "high": readings.where("temperature > 30").count()}
+
+
+def test_csv_files_read_with_declared_schema(spark, tmp_path):
+    from eddyline.sources.files import read_csv_table
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up landing file: good records, a quoted id, padding, and bad records.
+    (folder / "part-0.csv").write_text(
+        'sensor_1,1772410141,55.6\n"sensor_2",1772410142,1e1\nsensor_3, 1772410143 ,7.5\n'
+        "sensor_4,notatime,1.0\nsensor_5,1772410144\nsensor_6,1772410145,NaN\n")
+    table = read_csv_table(spark, str(folder), "landed_readings")
+    rows = sorted(tuple(r) for r in spark.sql("SELECT id, timestamp, temp FROM landed_readings").collect())
+    assert rows == [("sensor_1", 1772410141, 55.6), ("sensor_2", 1772410142, 10.0), ("sensor_3", 1772410143, 7.5)]
+    assert table.schema.simpleString() == "struct<id:string,timestamp:bigint,temp:double>"
