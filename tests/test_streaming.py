@@ -306,3 +306,14 @@ def test_lines_window_stats_stream(spark, tiny, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).where(F.col("id") != "__end__")
     expected = window_stats(ln.parsed_readings(lines), "id", "rt", "10 seconds")
     _same(got, expected)
+
+
+def test_hash_sink_per_micro_batch(spark, tiny, tmp_path):
+    from eddyline.sinks import keyvalue
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    folder = str(tmp_path / "hash")
+    stream = _stream_of(spark, readings, "seq", tmp_path, files=3)
+    runner.drain_batches(stream, keyvalue.hash_stream_batch(lambda: keyvalue.FileHashClient(folder)),
+                         str(tmp_path / "ckpt"))
+    expected = {r.field: r.value for r in keyvalue.latest_fields(readings).collect()}
+    assert keyvalue.read_hash(folder) == expected
