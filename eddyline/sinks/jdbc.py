@@ -92,6 +92,25 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
         .options(**(properties or {})).load()
 
 
+def append_stream_batch(url: str, table: str, properties: dict[str, str] | None = None):
+    """A ``foreachBatch`` function appending each micro-batch exactly once.
+
+    Rows carry their ``batch_id``. A batch replayed after a restart first
+    deletes the rows it wrote before, so the table never holds a batch twice.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        try:
+            _execute(spark, url, f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}', properties)
+        except Exception as err:  # the table does not exist before the first batch
+            if "does not exist" not in str(err).lower() and "not found" not in str(err).lower():
+                raise
+        append(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), url, table, properties)
+
+    return apply
+
+
 def upsert_stream_batch(url: str, target: str, staging: str, id_col: str, order: str, ts_col: str,
                         value: str, properties: dict[str, str] | None = None):
     """A ``foreachBatch`` function applying each micro-batch as one merge, in arrival order."""

@@ -317,3 +317,25 @@ def test_hash_sink_per_micro_batch(spark, tiny, tmp_path):
                          str(tmp_path / "ckpt"))
     expected = {r.field: r.value for r in keyvalue.latest_fields(readings).collect()}
     assert keyvalue.read_hash(folder) == expected
+
+
+def test_jdbc_append_per_micro_batch_is_exactly_once(spark, tiny, tmp_path):
+    import uuid
+
+    from eddyline.plans import connectors
+    from eddyline.sinks import jdbc
+    # An embedded in-memory database inside the Spark JVM: no server, no port.
+    url = f"jdbc:derby:memory:append_{uuid.uuid4().hex};create=true"
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    write = jdbc.append_stream_batch(url, "READINGS")
+    stream = _stream_of(spark, readings, "seq", tmp_path, files=3).select(
+        F.col("sensor_id").alias("id"), F.col("ts").cast("string").alias("times"), "temperature")
+    runner.drain_batches(stream, write, str(tmp_path / "ckpt"))
+    # Replaying a batch, as after a failure before its commit, must not duplicate it.
+    first = connectors.sensor_jdbc_append(spark, tiny).limit(5)
+    write(first, 0)
+    write(first, 0)
+    back = jdbc.read_table(spark, url, "READINGS")
+    assert back.where(F.col("batch_id") == 0).count() == 5
+    rest = back.where(F.col("batch_id") > 0).drop("batch_id")
+    assert rest.count() > 0 and rest.exceptAll(connectors.sensor_jdbc_append(spark, tiny)).count() == 0
