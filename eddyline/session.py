@@ -87,10 +87,9 @@ def ship_library(spark: SparkSession) -> None:
     import shutil
     import tempfile
 
+    # Only this process reads the zip from here; Spark sends it to the executors.
+    target = tempfile.mkdtemp(prefix="eddyline-lib-")
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    target = os.path.join(root, "eddyline-lib", app) if root else tempfile.mkdtemp(prefix="eddyline-lib-")
-    os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "eddyline"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="eddyline")
     sc.addPyFile(archive)
