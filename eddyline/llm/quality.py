@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.llm.filters import where_computed
+
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW = 5
@@ -129,7 +131,7 @@ def quality_signals(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their own columns only."""
-    return quality_signals(docs, text).where("kept").select("row.*")
+    return where_computed(quality_signals(docs, text), F.col("kept")).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.llm.filters import where_computed
 from eddyline.llm.words import slices, split_words, totals
 from eddyline.session import ship_library
 
@@ -176,7 +177,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
 def keep_civil(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that score below the threshold, with their own columns only."""
-    return score(docs, model).where(F.col("score") < THRESHOLD).select("row.*")
+    return where_computed(score(docs, model), F.col("score") < THRESHOLD).select("row.*")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
