@@ -6,8 +6,8 @@ window partitioned only by the key would put a hot key (one sensor may carry a
 third of all rows) in a single task, and an unpartitioned window puts the whole
 feed in one task. Both are avoided with a two-level scan:
 
-1. Cut the arrival order into buckets of roughly equal size from approximate
-   quantiles of the order column. Bucket numbers rise with the order column.
+1. Cut the arrival order into ranges of a fixed width of the order column. For a
+   unique integer such as an arrival number, a range of width w has at most w rows.
 2. Aggregate each (key, bucket) chunk, map-side combined, into a chunk table
    that is far smaller than the data.
 3. Scan the chunk table per key in bucket order (a key has at most one chunk
@@ -15,79 +15,40 @@ feed in one task. Both are avoided with a two-level scan:
 4. Scan each chunk in order with a window partitioned by (key, bucket), which
    is bounded by the bucket size, and combine it with the carry-in.
 
-For a feed-wide scan the chunk table has one row per bucket; its size is
-bounded by the bucket count, so it is broadcast back.
+For a feed-wide scan the chunk table has one row per bucket. The method is the same
+for every input size, and no job runs before the query itself.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_arrival_bucket"
-SINGLE = "single_bucket"
 
-# Rows per bucket and the bucket-count limit. A bucket is scanned by one task,
-# so rows_per_bucket bounds the work of that task and the bucket count grows
-# with the data; max_buckets bounds the table broadcast by feed-wide scans and
-# the quantile list sent to the driver. Inputs below one bucket skip the
-# quantile pass.
+# Width of a bucket on integer order columns. A bucket is scanned by one task.
 ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_BUCKET_CONF = "spark.eddyline.rowsPerBucket"
-MAX_BUCKETS = 65_536
-SAMPLE_PER_BUCKET = 200
+DAY_SECONDS = 86_400  # width for event times, which are not unique
 
 
-def bucket_bounds(df: DataFrame, order_col: str, rows_per_bucket: int | None = None,
-                  min_buckets: int = 1, max_buckets: int = MAX_BUCKETS) -> list[float]:
-    """Split points that cut ``order_col`` into buckets of about equal row count.
+def with_buckets(df: DataFrame, order_col: str, width: int | None = None) -> DataFrame:
+    """Add ``BUCKET``, which never decreases as the integral ``order_col`` increases.
 
-    A count fixes the number of buckets; one aggregate pass over a sample then
-    computes exactly that many approximate quantiles. Only the split points (at
-    most ``max_buckets - 1`` numbers) reach the driver. ``rows_per_bucket`` defaults
-    to the session setting ``spark.eddyline.rowsPerBucket``.
+    ``width`` defaults to the session setting ``spark.eddyline.rowsPerBucket``. A frame
+    that already has buckets keeps them; they must be cut on the same column.
     """
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
-    n = df.count()
-    nb = max(1, min(max(min_buckets, math.ceil(n / rows_per_bucket)), max_buckets, n))
-    if nb <= 1:
-        return []
-    probs = [j / nb for j in range(1, nb)]
-    # Quantiles come from a seeded sample of about SAMPLE_PER_BUCKET rows per
-    # bucket: the global aggregate then merges small per-partition sketches,
-    # whatever the input size. Accuracy 4 * nb keeps each bucket within about a
-    # quarter of its target size.
-    fraction = min(1.0, SAMPLE_PER_BUCKET * nb / n)
-    source = df.select(order_col) if fraction >= 1.0 else df.select(order_col).sample(fraction=fraction, seed=17)
-    q = source.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(1000, 4 * nb))).first()[0]
-    return sorted({float(v) for v in q or [] if v is not None})
-
-
-def with_buckets(df: DataFrame, order_col: str, bounds: Sequence[float] | None = None,
-                 **kwargs) -> DataFrame:
-    """Add ``BUCKET``: an int that never decreases as ``order_col`` increases."""
     if BUCKET in df.columns:
+        known = df.schema[BUCKET].metadata.get("order", order_col)
+        if known != order_col:
+            raise ValueError(f"the buckets are cut on {known}, not on {order_col}")
         return df
-    if bounds is None:
-        bounds = bucket_bounds(df, order_col, **kwargs)
-    if not bounds:
-        return df.withColumn(BUCKET, F.lit(0).alias(BUCKET, metadata={SINGLE: True}))
-    from pyspark.ml.feature import Bucketizer  # imported here: Python workers never need it
-
-    tmp = "_arrival_order_double"
-    splits = [-math.inf, *bounds, math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=BUCKET, handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
-    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(tmp)
-
-
-def is_single_bucket(df: DataFrame) -> bool:
-    """True when every row shares bucket 0, so no carry between buckets is needed."""
-    return bool(df.schema[BUCKET].metadata.get(SINGLE, False))
+    if width is None:
+        width = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
+    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(-2 ** 62)).alias(BUCKET, metadata={"order": order_col}))
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -100,8 +61,6 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     """
     b = with_buckets(df, order_col, **bucket_kwargs)
     within = Window.partitionBy(BUCKET).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    if is_single_bucket(b):
-        return b.withColumn(out_col, F.max(value_col).over(within)).drop(BUCKET)
     per_bucket = b.groupBy(BUCKET).agg(F.max(value_col).alias("_bucket_max"))
     carry = per_bucket.select(
         BUCKET,
@@ -109,8 +68,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
             Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_max"),
     )
     scanned = b.withColumn("_in_max", F.max(value_col).over(within))
-    # carry has one row per bucket, at most MAX_BUCKETS rows: safe to broadcast.
-    joined = scanned.join(F.broadcast(carry), BUCKET, "left")
+    joined = scanned.join(carry, BUCKET, "left")
     return joined.withColumn(out_col, F.greatest("_carry_max", "_in_max")) \
         .drop("_carry_max", "_in_max", BUCKET)
 
@@ -162,14 +120,6 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
         for out, c in previous.items():
             scanned = scanned.withColumn(f"_in_{out}", F.lag(c).over(w_chunk))
 
-    if is_single_bucket(b):
-        for out in running:
-            scanned = scanned.withColumnRenamed(f"_in_{out}", out)
-        for out in previous:
-            scanned = scanned.withColumnRenamed(f"_in_{out}", out)
-        scanned = scanned.drop("_in_rn")
-        return scanned if keep_bucket else scanned.drop(BUCKET)
-
     chunk_aggs = [_in_chunk(op, c).alias(f"_ch_{out}") for out, (op, c) in running.items()]
     last_key = F.struct(*[F.col(o) for o in order]) if len(order) > 1 else F.col(order[0])
     chunk_aggs += [F.max_by(F.col(c), last_key).alias(f"_ch_{out}") for out, c in previous.items()]
@@ -194,16 +144,3 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     if not keep_bucket:
         drop.append(BUCKET)
     return joined.drop(*drop)
-
-
-def cut_if_bucketed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a chained scan when its input spans several buckets.
-
-    Inputs of a single bucket are small and recompute quickly; larger ones are
-    checkpointed to the shared folder between the passes of a job.
-    """
-    from eddyline.session import cut_lineage
-
-    if BUCKET in df.columns and not is_single_bucket(df):
-        return cut_lineage(df)
-    return df

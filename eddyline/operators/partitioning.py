@@ -33,7 +33,7 @@ def shuffle(df: DataFrame, n: int, seed: int, *cols: str) -> DataFrame:
     The target is a hash of the row's own columns rather than a random draw,
     so a recomputed task sends every row where it went before.
     """
-    return df.withColumn(PARTITION, seeded_target(n, seed, *cols)).repartition(n, PARTITION)
+    return df.withColumn(PARTITION, seeded_target(n, seed, *cols)).repartitionById(n, PARTITION)
 
 
 def rescale(df: DataFrame, n: int) -> DataFrame:

@@ -63,8 +63,7 @@ def label_rows(df: DataFrame, label: str = "readings", out: str = "label") -> Da
 
 def select_where(table: DataFrame, columns: str, predicate: str) -> DataFrame:
     """Select a column list and filter by a predicate, both given as SQL text."""
-    exprs = [c.strip() for c in columns.split(",") if c.strip()]
-    return table.where(predicate).selectExpr(*exprs)
+    return table.sparkSession.sql(f"SELECT {columns} FROM {{rows}} WHERE {predicate}", rows=table)
 
 
 def stream_to_table(readings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import BUCKET, cut_if_bucketed, is_single_bucket, keyed_scan, with_buckets
+from eddyline.operators.ordered import DAY_SECONDS, keyed_scan, with_buckets
 
 
 def _ts(c: Column | str) -> Column:
@@ -86,9 +86,10 @@ def sessions(df: DataFrame, key: str, time_col: Column | str, gap: str,
                  "cnt", "avg_temp")
     timed = df.withColumn("_t", F.unix_micros(_ts(time_col)))
     gap_micros = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")  # folded to a constant
-    prev = keyed_scan(timed, [key], ["_t", order], previous={"_prev_t": "_t"}, keep_bucket=True)
+    prev = keyed_scan(timed, [key], ["_t", order], previous={"_prev_t": "_t"}, keep_bucket=True,
+                      width=DAY_SECONDS * 1_000_000)
     opens = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap_micros), F.col("_t"))
-    marked = keyed_scan(cut_if_bucketed(prev.withColumn("_open", opens)), [key], ["_t", order],
+    marked = keyed_scan(prev.withColumn("_open", opens), [key], ["_t", order],
                         running={"_session": ("max", "_open")})
     return marked.groupBy(key, "_session").agg(
         F.max("_t").alias("_last"), F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_temp")
@@ -110,56 +111,39 @@ def count_window_tumbling(df: DataFrame, size: int = 10, key: str = "sensor_id",
     return grouped.where(F.col("_rows") == size).select(key, "g", "last_seq", "temp_sum", "temp_count")
 
 
+FRAME_BLOCK = 100_000
+
+
+def _frames(numbered: DataFrame, key: str, preceding: int, aggregates: dict[str, Column]) -> DataFrame:
+    """``aggregates`` over each row and up to ``preceding`` rows of its key before it, by the row number ``_n``.
+
+    A key's rows are cut into blocks. The last rows of a block are also copied to the
+    start of the next, so that its first frames are whole.
+    """
+    block = F.floor((F.col("_n") - 1) / FRAME_BLOCK)
+    next_too = F.when((F.col("_n") - 1) % FRAME_BLOCK >= FRAME_BLOCK - preceding, F.array(block, block + 1))
+    placed = numbered.withColumn("_block", F.explode(F.coalesce(next_too, F.array(block))))
+    frame = Window.partitionBy(key, "_block").orderBy("_n").rowsBetween(-preceding, 0)
+    framed = placed.withColumns({name: what.over(frame) for name, what in aggregates.items()})
+    return framed.where(F.col("_block") == block).drop("_block")
+
+
 def count_window_sliding(df: DataFrame, size: int = 10, slide: int = 2, key: str = "sensor_id",
                          order: str = "seq", value: str = "temperature") -> DataFrame:
     """At every ``slide``-th row n of a key, aggregates over rows max(1, n-size+1)..n.
 
-    The window fires before it is full and a tail shorter than the slide never
-    fires. Each row is sent to the (at most ceil(size/slide)) firings that
-    cover it, so every firing is a small group whatever the key's size.
+    The window fires before it is full and a tail shorter than the slide never fires.
     """
-    b = with_buckets(df, order)
-    if is_single_bucket(b):
-        # One bucket: a bounded frame over each key is exact and needs no fan-out.
-        w = Window.partitionBy(key, BUCKET).orderBy(order)
-        frame = w.rowsBetween(-(size - 1), 0)
-        framed = b.select(key, order, F.row_number().over(w).alias("n"),
-                          F.count(F.lit(1)).over(frame).alias("rows_in_window"),
-                          F.sum(value).over(frame).alias("temp_sum"), F.count(value).over(frame).alias("temp_count"))
-        return framed.where(F.col("n") % slide == 0).select(
-            key, "n", order, "rows_in_window", "temp_sum", "temp_count")
-    n = keyed_scan(b, [key], [order], running={"_n": ("count", "*")})
-    first_fire = ((F.col("_n") + slide - 1) / F.lit(slide)).cast("bigint") * slide
-    fires = F.sequence(first_fire, F.col("_n") + (size - 1), F.lit(slide).cast("bigint"))
-    exploded = n.select(key, "_n", order, value, F.explode(fires).alias("n"))
-    grouped = exploded.groupBy(key, "n").agg(
-        F.max("_n").alias("_last"), F.max_by(order, "_n").alias(order),
-        F.count(F.lit(1)).alias("rows_in_window"),
-        F.sum(value).alias("temp_sum"), F.count(value).alias("temp_count"))
-    return grouped.where(F.col("_last") == F.col("n")).select(
-        key, "n", order, "rows_in_window", "temp_sum", "temp_count")
+    n = keyed_scan(df.select(key, order, value), [key], [order], running={"_n": ("count", "*")})
+    framed = _frames(n, key, size - 1, {
+        "rows_in_window": F.count(F.lit(1)), "temp_sum": F.sum(value), "temp_count": F.count(value)})
+    return framed.where(F.col("_n") % slide == 0).select(
+        key, F.col("_n").alias("n"), order, "rows_in_window", "temp_sum", "temp_count")
 
 
 def over_rows(df: DataFrame, preceding: int = 2, key: str = "sensor_id",
               order: tuple[str, ...] = ("ts", "seq"), value: str = "temperature") -> DataFrame:
-    """Count and mean of ``value`` over each row and up to ``preceding`` rows before it.
-
-    Rows are numbered per key in ``order``; each row feeds its own frame and the
-    next ``preceding`` ones, and a frame is kept only where its own row exists.
-    """
-    b = with_buckets(df, order[0])
-    if is_single_bucket(b):
-        # One bucket: a bounded frame over each key is exact and needs no fan-out.
-        frame = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(-preceding, 0)
-        return b.select("seq", key, F.timestamp_seconds("ts").alias("rt"),
-                        F.count(F.lit(1)).over(frame).alias("cnt"), F.avg(value).over(frame).alias("avg_temp"))
-    n = keyed_scan(b, [key], list(order), running={"_n": ("count", "*")})
-    targets = F.sequence(F.col("_n"), F.col("_n") + preceding)
-    exploded = n.select(key, "_n", "seq", "ts", value, F.explode(targets).alias("_t"))
-    is_self = F.col("_n") == F.col("_t")
-    grouped = exploded.groupBy(key, "_t").agg(
-        F.max(F.when(is_self, F.col("seq"))).alias("seq"),
-        F.max(F.when(is_self, F.col("ts"))).alias("ts"),
-        F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_temp"))
-    return grouped.where(F.col("seq").isNotNull()).select(
-        "seq", key, F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")
+    """Count and mean of ``value`` over each row and up to ``preceding`` rows before it, in ``order``."""
+    n = keyed_scan(df, [key], list(order), running={"_n": ("count", "*")}, width=DAY_SECONDS)
+    framed = _frames(n, key, preceding, {"cnt": F.count(F.lit(1)), "avg_temp": F.avg(value)})
+    return framed.select("seq", key, F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")

@@ -8,6 +8,7 @@ same batch twice gives the same hash.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
@@ -73,7 +74,7 @@ class FileHashClient:
     def close(self) -> None:
         for name, mapping in self.data.items():
             for fld, val in mapping.items():
-                safe = fld.encode("utf-8").hex()[:200]
+                safe = hashlib.sha256(fld.encode("utf-8")).hexdigest()
                 path = os.path.join(self.folder, f"{name}.{safe}.json")
                 with open(path, "w", encoding="utf-8") as fh:
                     json.dump({"field": fld, "value": val}, fh)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eddyline.operators.ordered import keyed_scan
 
 TWO_53 = float(2 ** 53)
+SCALE = 1_000_000_000
 
 
 def _uniform(seed: int, stream: int, *cols: Column) -> Column:
@@ -71,8 +72,10 @@ def generate_readings(spark: SparkSession, sensors: int, ticks: int, seed: int,
     sensor_id = F.concat(F.lit("sensor_"), (F.col("_s") + 1).cast("string"))
     draw = F.when(F.col("tick") == 0, F.lit(mean) + F.lit(sd) * _normal(seed, 100, F.col("_s"), F.col("tick"))) \
         .otherwise(_normal(seed, 200, F.col("_s"), F.col("tick")))
-    steps = grid.select(sensor_id.alias("sensor_id"), "tick", draw.alias("_step"))
-    walked = keyed_scan(steps, ["sensor_id"], ["tick"], running={"temperature": ("sum", "_step")})
+    # Whole numbers add up to the same sum in any order.
+    steps = grid.select(sensor_id.alias("sensor_id"), "tick", F.round(draw * SCALE).cast("bigint").alias("_step"))
+    walked = keyed_scan(steps, ["sensor_id"], ["tick"], running={"_sum": ("sum", "_step")})
+    walked = walked.withColumn("temperature", F.col("_sum") / SCALE)
     return walked.select("sensor_id", "tick", (F.lit(start_ms) + F.col("tick") * F.lit(tick_ms)).alias("ts_ms"),
                          "temperature")
 

@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import BUCKET, with_buckets
+from eddyline.operators.ordered import BUCKET
 
 
 def land_in_order(df: DataFrame, order: str, folder: str, files: int, fmt: str = "parquet",
@@ -30,7 +30,9 @@ def land_in_order(df: DataFrame, order: str, folder: str, files: int, fmt: str =
     """
     if first_time is None:
         first_time = time.time() - files - 2
-    bucketed = with_buckets(df, order, rows_per_bucket=max(1, -(-df.count() // files)), max_buckets=files)
+    first, last = df.agg(F.min(order), F.max(order)).first()
+    first, last = first or 0, last or 0
+    bucketed = df.withColumn(BUCKET, F.floor((F.col(order) - first) / max(1, -(-(last - first + 1) // files))))
     n_buckets = bucketed.agg(F.max(BUCKET)).first()[0]
     paths = []
     os.makedirs(folder, exist_ok=True)

@@ -19,11 +19,13 @@ from eddyline.operators import lateness as late
 
 
 def _previous_mark(spark, marks: str, batch_id: int):
-    if not os.path.isdir(marks):
+    if batch_id == 0:
         return None
-    df = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-    row = df.orderBy(F.col("batch_id").desc()).select("mark").first()
-    return None if row is None else row["mark"]
+    # Spark reads the marks, so they may lie in any store; a missing one must not pass for a fresh start.
+    row = spark.read.parquet(marks).where(F.col("batch_id") == batch_id - 1).select("mark").first()
+    if row is None:
+        raise ValueError(f"{marks} has no mark of batch {batch_id - 1}")
+    return row["mark"]
 
 
 def classify_batches(classified: str, marks: str, order: str, event: str, size: int, delay: int,

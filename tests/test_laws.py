@@ -94,7 +94,7 @@ def test_hot_key_is_cut_into_bounded_chunks(spark):
         (F.col("id") * 7).alias("seq"),
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
         .alias("sensor_id"))
-    bucketed = with_buckets(feed, "seq", rows_per_bucket=2_000)
+    bucketed = with_buckets(feed, "seq", width=2_000)
     chunks = bucketed.groupBy("sensor_id", BUCKET).count()
     assert chunks.agg(F.max("count")).first()[0] <= 1.5 * 2_000 / 3 + 50
     assert bucketed.select(BUCKET).distinct().count() >= 12
