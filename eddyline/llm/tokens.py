@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from eddyline.llm.words import split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_200_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -62,7 +63,7 @@ class WordEncoder:
             slots[new] = len(self.words) + np.arange(len(new))
             self.words = pa.concat_arrays([self.words, fresh])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in encoded])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
         return slots
 
 
