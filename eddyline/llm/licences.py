@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.llm.filters import where_computed
 from eddyline.session import ship_library
 
 # Usual short notices by SPDX identifier.
@@ -115,7 +116,8 @@ def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("value")))
     candidates = docs.where(F.col(text).rlike(CANDIDATE)).select(
         F.struct("*").alias("row"), F.inline(F.filter(lines, lambda x: x["value"].rlike(CANDIDATE))))
-    return candidates.select("row", "line", found("value").alias("found")).where("found IS NOT NULL").select("row", "line", "found.*")
+    judged = candidates.select("row", "line", found("value").alias("found"))
+    return where_computed(judged, F.col("found").isNotNull()).select("row", "line", "found.*")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
