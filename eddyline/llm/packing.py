@@ -111,7 +111,8 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: i
     """
     ship_library(docs.sparkSession)
     cut = _cutter(path, capacity, end_id, with_ids)
-    return docs.select(F.struct("*").alias("row"), cut(F.col("text")).alias("pieces")).select("row", F.inline("pieces"))
+    # Every text has a piece. A plain ``inline`` would first ask for the size of the array, and so encode each text twice.
+    return docs.select(F.struct("*").alias("row"), cut(F.col("text")).alias("pieces")).select("row", F.inline_outer("pieces"))
 
 
 def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFrame:
