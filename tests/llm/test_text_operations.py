@@ -188,3 +188,11 @@ def test_empty_tables(spark):
     assert jaccard.similar_groups(none).count() == 0
     assert packing.pack_documents(none, tokenizer_path(WORD_TOKENIZER)).count() == 0
     assert quality.keep_good(none).count() == boilerplate.strip_boilerplate(none).count() == licences.licence_notices(none).count() == 0
+
+
+def test_costly_functions_run_once_per_text(docs):
+    """Filters that Spark infers or moves must not repeat the encoding of a text or the comparison of a line."""
+    pieces = packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path(WORD_TOKENIZER))
+    for rows in (pieces, licences.licence_notices(docs.select("doc_id", "text"))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
