@@ -43,17 +43,16 @@ def branch(tagged: DataFrame, name: str, out: str = "branch") -> DataFrame:
     return tagged.where(F.col(out) == name)
 
 
-def connect_branches(high_rows: DataFrame, low_rows: DataFrame, high_label: str = "high",
-                     low_label: str = "normal") -> DataFrame:
-    """Merge two differently shaped branches into one stream.
+def connect_branches(tagged: DataFrame, high_label: str = "high", low_label: str = "normal",
+                     out: str = "branch") -> DataFrame:
+    """Map the two branches of a tagged stream to one shape, in a single read.
 
     High rows keep their temperature; low rows carry only the id and a status,
     so their temperature is null.
     """
-    hi = high_rows.select("seq", "sensor_id", "temperature", F.lit(high_label).alias("status"))
-    lo = low_rows.select("seq", "sensor_id", F.lit(low_label).alias("status"))
-    return hi.unionByName(lo, allowMissingColumns=True).select(
-        "seq", "sensor_id", F.col("temperature").cast("double"), "status")
+    high = F.col(out) == "high"
+    return tagged.select("seq", "sensor_id", F.when(high, F.col("temperature").cast("double")).alias("temperature"),
+                         F.when(high, F.lit(high_label)).otherwise(F.lit(low_label)).alias("status"))
 
 
 def label_rows(df: DataFrame, label: str = "readings", out: str = "label") -> DataFrame:

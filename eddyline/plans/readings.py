@@ -61,8 +61,7 @@ FROM sensor_readings
 
 def connect_high_normal(spark: SparkSession, folder: str) -> DataFrame:
     """The high and low branches merged back, each with its own shape."""
-    tagged = proj.split_by_threshold(readings(spark, folder), 30.0)
-    return proj.connect_branches(proj.branch(tagged, "high"), proj.branch(tagged, "low"))
+    return proj.connect_branches(proj.split_by_threshold(readings(spark, folder), 30.0))
 
 
 CONNECT_HIGH_NORMAL_SQL = """

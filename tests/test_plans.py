@@ -44,3 +44,7 @@ def test_many_buckets_keep_keys_apart_from_single_tasks(spark, odd):
         spark.conf.unset("spark.eddyline.rowsPerBucket")
     assert "SinglePartition" not in plan
     assert "hashpartitioning(sensor_id" in plan and "_arrival_bucket" in plan
+
+
+def test_joined_branches_read_the_table_once(spark, tiny):
+    assert _plan(readings.connect_high_normal(spark, tiny)).count("FileScan") == 1
