@@ -97,3 +97,10 @@ def java_double_text(x: Column | str) -> Column:
     positional = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
     return F.when(F.isnan(_col(x)) | (F.abs(_col(x)) == float("inf")), s) \
         .when(F.contains(s, F.lit("E")), positional).otherwise(s)
+
+
+def plain_id(c: Column | str) -> Column:
+    """An id without spaces around it, without one pair of double quotes around the rest, and with A-Z in lower case."""
+    bare = F.trim(_col(c))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.regexp_replace(bare, '(?s)^"(.*)"$', "$1"), upper, upper.lower())

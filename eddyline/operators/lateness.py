@@ -16,7 +16,7 @@ step gathers the feed into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.operators.ordered import prefix_max_before
@@ -62,26 +62,22 @@ def lateness_classes(df: DataFrame, order: str, event: str, size: int, delay: in
     return m.withColumn("_ws", ws).withColumn(out, cls).drop("_m")
 
 
-def _emissions(classed: DataFrame, key: str, order: str, cls: str, first_value, late_value) -> DataFrame:
-    """Explode each row of a key's window into the results it emits.
+def _emissions(classed: DataFrame, key: str, order: str, cls: str, fold, value: Column) -> DataFrame:
+    """``fold`` of ``value`` for every result a key's window emits: key, _ws, emission, _result.
 
-    One window pass over (key, window) in arrival order: the window's first row
-    emits the on-time result (emission 0) when there is one, and the k-th late
-    row emits correction k. Rows are never split into branches, so the input
-    is read once.
+    Emission 0 folds the on-time rows, if there are any; the k-th late row by
+    ``order`` emits k and adds itself. One aggregate folds the on-time rows and
+    collects only the late ones, which are then unfolded where they are.
     """
-    kept = classed.where(F.col(cls) != TOO_LATE)
-    w = Window.partitionBy(key, "_ws").orderBy(order)
-    w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_on, is_late = F.col(cls) == ON_TIME, F.col(cls) == LATE
-    scanned = kept.select(
-        key, "_ws", is_late.alias("_is_late"),
-        (F.row_number().over(w) == 1).alias("_first"),
-        F.sum(is_late.cast("int")).over(w_run).alias("_k"),
-        first_value(is_on, w_all).alias("_on"),
-        late_value(is_late, w_run).alias("_late"))
-    return scanned
+    late = F.sort_array(F.collect_list(F.when(F.col(cls) == LATE, F.struct(F.col(order).alias("_o"), value.alias("_v")))))
+    windows = classed.where(F.col(cls) != TOO_LATE).groupBy(key, "_ws").agg(
+        fold(F.when(F.col(cls) == ON_TIME, value)).alias("_on"), late.alias("_late"))
+    first = F.when(F.col("_on").isNull(), F.array()).otherwise(
+        F.array(F.struct(F.lit(0).alias("emission"), F.col("_on").alias("_v"))))
+    corrections = F.transform("_late", lambda row, k: F.struct((k + 1).alias("emission"), row["_v"].alias("_v")))
+    results = windows.select(key, "_ws", F.inline(F.concat(first, corrections)))
+    earlier = Window.partitionBy(key, "_ws").orderBy("emission").rowsBetween(Window.unboundedPreceding, 0)
+    return results.select(key, "_ws", "emission", fold("_v").over(earlier).alias("_result"))
 
 
 def late_allowed_sums(classed: DataFrame, key: str, value: str, order: str,
@@ -93,20 +89,7 @@ def late_allowed_sums(classed: DataFrame, key: str, value: str, order: str,
     on-time rows and the first k late rows. too_late rows count nowhere.
     Output: key, _ws, emission, ``out``.
     """
-    money = F.col(value).cast("bigint")
-    scanned = _emissions(
-        classed, key, order, cls,
-        lambda is_on, w: F.sum(F.when(is_on, money)).over(w),
-        lambda is_late, w: F.sum(F.when(is_late, money)).over(w))
-    results = F.filter(F.array(
-        F.when(F.col("_first") & F.col("_on").isNotNull(),
-               F.struct(F.lit(0).alias("emission"), F.col("_on").alias("total"))),
-        F.when(F.col("_is_late"),
-               F.struct(F.col("_k").cast("int").alias("emission"),
-                        (F.coalesce("_on", F.lit(0)) + F.col("_late")).alias("total")))),
-        lambda r: r.isNotNull())
-    return scanned.select(key, "_ws", F.explode(results).alias("r")).select(
-        key, "_ws", F.col("r.emission").cast("int").alias("emission"), F.col("r.total").alias(out))
+    return _emissions(classed, key, order, cls, F.sum, F.col(value).cast("bigint")).withColumnRenamed("_result", out)
 
 
 def late_allowed_min_by(classed: DataFrame, key: str, value: str, order: str,
@@ -115,17 +98,6 @@ def late_allowed_min_by(classed: DataFrame, key: str, value: str, order: str,
 
     Ties go to the smallest ``order``. Output: key, _ws, emission and ``carry``.
     """
-    row = F.struct(F.col(value).alias("_v"), F.col(order).alias("_o"), *[F.col(c) for c in carry])
-    scanned = _emissions(
-        classed, key, order, cls,
-        lambda is_on, w: F.min(F.when(is_on, row)).over(w),
-        lambda is_late, w: F.min(F.when(is_late, row)).over(w))
-    results = F.filter(F.array(
-        F.when(F.col("_first") & F.col("_on").isNotNull(),
-               F.struct(F.lit(0).alias("emission"), F.col("_on").alias("best"))),
-        F.when(F.col("_is_late"),
-               F.struct(F.col("_k").cast("int").alias("emission"), F.least("_on", "_late").alias("best")))),
-        lambda r: r.isNotNull())
-    return scanned.select(key, "_ws", F.explode(results).alias("r")).select(
-        key, "_ws", F.col("r.emission").cast("int").alias("emission"),
-        *[F.col(f"r.best.{c}").alias(c) for c in carry])
+    row = F.struct(F.col(value).alias("_value"), F.col(order).alias("_order"), *carry)
+    return _emissions(classed, key, order, cls, F.min, row).select(
+        key, "_ws", "emission", *[F.col(f"_result.{c}").alias(c) for c in carry])

@@ -1,28 +1,17 @@
-"""Per-key state and timers: alerts, delayed timers and user keyed processes.
-
-Order-based state that folds with window functions (previous value, running
-count, running max) uses the skew-safe scan of ``operators.ordered``. Logic
-that needs timers runs through ``run_keyed_process``: rows are clustered by
-key (and by a caller-proven independent segment, which splits hot keys), sorted
-by arrival inside each partition, and a per-partition iterator applies a small
-transition function. The transition functions are pure, so the streaming
-stateful processors in ``eddyline.streaming`` call the very same code.
+"""Per-key state in arrival order: alerts on jumps and rises, and delayed timers.
+
+State that folds with window functions (previous value, running count, running
+max) uses the skew-safe scan of ``operators.ordered``. ``rise_step`` is the rise
+alert one reading at a time, as the stream form applies it.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eddyline.functions.text import utf16_length
 from eddyline.operators.ordered import keyed_scan
-from eddyline.session import ship_library
 
 
 def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "sensor_id", order: str = "seq",
@@ -50,109 +39,6 @@ def delayed_timers(df: DataFrame, delay_seconds: int = 5, key: str = "sensor_id"
     return rows.unionByName(timers)
 
 
-# ---------------------------------------------------------------- keyed process
-
-@dataclass
-class Timers:
-    """Pending timers of the current key, fired in time order."""
-    heap: list = field(default_factory=list)
-    live: set = field(default_factory=set)
-
-    def register(self, when: int) -> None:
-        if when not in self.live:
-            self.live.add(when)
-            heapq.heappush(self.heap, when)
-
-    def delete(self, when: int) -> None:
-        self.live.discard(when)
-
-    def pop_before(self, clock: int | None) -> Iterator[int]:
-        while self.heap and (clock is None or self.heap[0] < clock):
-            when = heapq.heappop(self.heap)
-            if when in self.live:
-                self.live.discard(when)
-                yield when
-
-
-class KeyedProcess:
-    """User logic run per key with private state and timers.
-
-    ``process`` sees each row (a dict) in arrival order and ``on_timer`` each
-    timer whose time has passed; both return output tuples. Timers earlier than
-    a row's clock fire before that row, and timers still pending when a key's
-    input ends fire at the end.
-    """
-
-    def open(self) -> None:
-        """Called once per task before the first row."""
-
-    def close(self) -> None:
-        """Called once per task after the last row, also on failure."""
-
-    def start(self, key: tuple, first_row: dict) -> dict:
-        """Initial state of a key (or of an independent segment of it)."""
-        return {}
-
-    def process(self, key: tuple, row: dict, state: dict, timers: Timers) -> Iterable[tuple]:
-        raise NotImplementedError
-
-    def on_timer(self, key: tuple, when: int, state: dict, timers: Timers) -> Iterable[tuple]:
-        return ()
-
-
-def run_keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], clock: str,
-                      make_process: Callable[[], KeyedProcess], schema: StructType | str,
-                      segment: str | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Run a ``KeyedProcess`` over every key of ``df``.
-
-    ``clock`` is an integral column (for example epoch microseconds) that never
-    decreases within a key. ``segment`` optionally names a column that splits a
-    key into runs the process can handle independently; hot keys then spread
-    over many tasks.
-    """
-    group = [*keys, segment] if segment else list(keys)
-    parts = df.repartition(num_partitions, *group) if num_partitions else df.repartition(*group)
-    ordered = parts.sortWithinPartitions(*group, *order)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc = make_process()
-        proc.open()
-        out: list[tuple] = []
-        current = None
-        state: dict = {}
-        timers = Timers()
-        try:
-            for pdf in batches:
-                for row in pdf.to_dict("records"):
-                    gid = tuple(row[c] for c in group)
-                    if gid != current:
-                        if current is not None:
-                            for when in timers.pop_before(None):
-                                out.extend(proc.on_timer(key, when, state, timers))
-                        current = gid
-                        key = tuple(row[c] for c in keys)
-                        state = proc.start(key, row)
-                        timers = Timers()
-                    for when in timers.pop_before(row[clock]):
-                        out.extend(proc.on_timer(key, when, state, timers))
-                    out.extend(proc.process(key, row, state, timers))
-                if len(out) >= 10_000:
-                    yield pd.DataFrame.from_records(out, columns=names)
-                    out = []
-            if current is not None:
-                for when in timers.pop_before(None):
-                    out.extend(proc.on_timer(key, when, state, timers))
-            if out:
-                yield pd.DataFrame.from_records(out, columns=names)
-        finally:
-            proc.close()
-
-    spark_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = spark_schema.fieldNames()
-    ship_library(df.sparkSession)
-    return ordered.mapInPandas(run, spark_schema)
-
-
 # ---------------------------------------------------------------- rise alert
 
 def rise_step(state: dict, temperature: float, clock: int, horizon: int) -> list[tuple[int, float]]:
@@ -188,48 +74,39 @@ def rise_flush(state: dict) -> list[tuple[int, float]]:
     return []
 
 
-class RiseAlertProcess(KeyedProcess):
-    """The rise alert as a keyed process over (key, quiet-gap segment)."""
-
-    def __init__(self, horizon: int, value: str = "temperature", clock: str = "clock_us"):
-        self.horizon, self.value, self.clock = horizon, value, clock
-
-    def start(self, key, first_row):
-        prev = first_row.get("prev_value")
-        return {"prev": None if prev is None or pd.isna(prev) else float(prev), "deadline": None}
-
-    def process(self, key, row, state, timers):
-        fired = rise_step(state, float(row[self.value]), int(row[self.clock]), self.horizon)
-        if state["deadline"] is not None:
-            timers.register(state["deadline"])
-        return [(*key, when, temp) for when, temp in fired]
-
-    def on_timer(self, key, when, state, timers):
-        if state.get("deadline") == when:
-            state["deadline"] = None
-            return [(*key, when, state["prev"])]
-        return []
-
-
 def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id", order: str = "seq",
                 clock: str = "ingest_time", value: str = "temperature") -> DataFrame:
     """Alert when a key's value rises and does not fall within the horizon of clock time.
 
-    A gap longer than the horizon between two readings of a key always fires
-    or clears the pending deadline, so the state restarts there from the
-    previous value alone. Those quiet gaps cut each key into independent
-    segments that run in parallel; the transition itself is ``rise_step``.
+    ``clock`` never decreases in ``order``. A fall always clears the deadline, so the
+    readings up to and with each fall form a run of their own. In a run only the rises and
+    the clock of the fall matter: between rises the value stays. The rises of a run are
+    collected and folded in order; a run is as long as a key's values keep from falling.
     """
-    horizon = horizon_seconds * 1_000_000
+    horizon = F.lit(horizon_seconds * 1_000_000).cast("bigint")
     present = df.where(F.col(value).isNotNull()).select(
-        key, order, value, F.unix_micros(F.col(clock)).alias("clock_us"))
-    prev = keyed_scan(present, [key], [order], previous={"prev_value": value, "_prev_clock": "clock_us"},
-                      keep_bucket=True)
-    starts = F.when(F.col("_prev_clock").isNull() | (F.col("clock_us") - F.col("_prev_clock") > horizon),
-                    F.col(order))
-    segmented = keyed_scan(prev.withColumn("_start", starts), [key], [order],
-                           running={"_segment": ("max", "_start")})
-    schema = f"`{key}` string, _fired bigint, {value} double"
-    fired = run_keyed_process(segmented, [key], [order], "clock_us",
-                              lambda: RiseAlertProcess(horizon, value), schema, segment="_segment")
-    return fired.select(key, F.timestamp_micros("_fired").alias("fired_at"), value)
+        key, order, F.col(value).alias("_value"), F.unix_micros(clock).alias("_clock"))
+    before = keyed_scan(present, [key], [order], previous={"_before": "_value"}, keep_bucket=True)
+    moved = before.where("_value <> _before").withColumn("_fall", (F.col("_value") < F.col("_before")).cast("int"))
+    placed = keyed_scan(moved, [key], [order], running={"_falls": ("sum", "_fall")})
+    rise = F.struct(order, "_clock", "_value")
+    runs = placed.groupBy(key, (F.col("_falls") - F.col("_fall")).alias("_run")).agg(
+        F.max(F.when(F.col("_fall") == 1, F.col("_clock"))).alias("_fell"),
+        F.sort_array(F.collect_list(F.when(F.col("_fall") == 0, rise))).alias("_rises"))
+    start = F.expr("named_struct('deadline', CAST(NULL AS BIGINT), 'latest', CAST(NULL AS DOUBLE), "
+                   "'fired', CAST(array() AS ARRAY<STRUCT<at: BIGINT, latest: DOUBLE>>))")
+
+    def fire(state: Column, due: Column) -> Column:
+        alert = F.struct(state["deadline"].alias("at"), state["latest"].alias("latest"))
+        return F.when(due, F.concat(state["fired"], F.array(alert))).otherwise(state["fired"])
+
+    def step(state: Column, reading: Column) -> Column:
+        due = F.coalesce(state["deadline"] < reading["_clock"], F.lit(False))
+        deadline = F.when(due | state["deadline"].isNull(), reading["_clock"] + horizon).otherwise(state["deadline"])
+        return F.struct(deadline.alias("deadline"), reading["_value"].alias("latest"), fire(state, due).alias("fired"))
+
+    folded = runs.where(F.size("_rises") > 0).select(key, "_fell", F.aggregate("_rises", start, step).alias("_end"))
+    end = F.col("_end")
+    alerts = fire(end, F.col("_fell").isNull() | (end["deadline"] < F.col("_fell")))
+    return folded.select(key, F.inline(alerts)).select(
+        key, F.timestamp_micros("at").alias("fired_at"), F.col("latest").alias(value))

@@ -159,6 +159,19 @@ class RowFunction:
         pass
 
 
+def flat_map(df: DataFrame, function: Callable[..., list[tuple]], columns: list[str], schema: str,
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every tuple of the list that ``function`` returns for each row, as a row of its own.
+
+    ``function`` takes the values of ``columns`` and returns zero, one or many tuples of
+    ``schema`` (such as "word string, one int"). ``keep`` names columns carried along.
+    """
+    ship_library(df.sparkSession)
+    fields = ", ".join("{}: {}".format(*f.split(None, 1)) for f in schema.split(", "))
+    rows = F.udf(function, f"array<struct<{fields}>>", useArrow=True)
+    return df.select(*keep, F.inline(rows(*columns)))
+
+
 def map_with_lifecycle(df: DataFrame, make: Callable[[], RowFunction], schema: StructType | str) -> DataFrame:
     """Run a ``RowFunction``: opened once per task, closed after its last batch even on failure."""
 

@@ -68,15 +68,14 @@ def window_rows(df: DataFrame, time_col: Column | str, size: str) -> DataFrame:
 
 
 def sessions(df: DataFrame, key: str, time_col: Column | str, gap: str,
-             value: str = "temperature", order: str = "seq") -> DataFrame:
+             value: str = "temperature") -> DataFrame:
     """Event-time sessions per key: rows at most ``gap`` apart share a session.
 
     session_end is the last event time plus the gap. On a stream this is
-    Spark's ``session_window``. On a table, Spark's session merge would sort
-    every row of a key in one task, so sessions are cut with the skew-safe
-    scan instead: a row opens a session when it is more than the gap after
-    the key's previous row (in event-time order), each row takes the latest
-    opening at or before it, and sessions are then plain hash-aggregate groups.
+    Spark's ``session_window``. On a table, whose hot keys that would put in
+    single tasks, the rows of a key are first aggregated by time slots as long
+    as the gap: rows of one slot always share a session, so only the slots are
+    put in order.
     """
     if df.isStreaming:
         s = F.session_window(_ts(time_col), gap)
@@ -84,15 +83,17 @@ def sessions(df: DataFrame, key: str, time_col: Column | str, gap: str,
             F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_temp")
         ).select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                  "cnt", "avg_temp")
-    timed = df.withColumn("_t", F.unix_micros(_ts(time_col)))
     gap_micros = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL {gap})")  # folded to a constant
-    prev = keyed_scan(timed, [key], ["_t", order], previous={"_prev_t": "_t"}, keep_bucket=True,
-                      width=DAY_SECONDS * 1_000_000)
-    opens = F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap_micros), F.col("_t"))
-    marked = keyed_scan(prev.withColumn("_open", opens), [key], ["_t", order],
-                        running={"_session": ("max", "_open")})
+    timed = df.select(key, F.unix_micros(_ts(time_col)).alias("_t"), value)
+    slot = F.call_function("div", F.col("_t") - F.pmod("_t", gap_micros), gap_micros)
+    slots = timed.where("_t IS NOT NULL").groupBy(key, slot.alias("_slot")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_rows"),
+        F.sum(value).alias("_sum"), F.count(value).alias("_values"))
+    after = keyed_scan(slots, [key], ["_slot"], previous={"_before": "_last"}, keep_bucket=True)
+    opens = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") > gap_micros), F.col("_first"))
+    marked = keyed_scan(after.withColumn("_open", opens), [key], ["_slot"], running={"_session": ("max", "_open")})
     return marked.groupBy(key, "_session").agg(
-        F.max("_t").alias("_last"), F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_temp")
+        F.max("_last").alias("_last"), F.sum("_rows").alias("cnt"), F.try_divide(F.sum("_sum"), F.sum("_values")).alias("avg_temp")
     ).select(key, F.timestamp_micros("_session").alias("session_start"),
              F.timestamp_micros(F.col("_last") + gap_micros).alias("session_end"), "cnt", "avg_temp")
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators import state as st
 from eddyline.operators import udf
-from eddyline.operators.ordered import keyed_scan
+from eddyline.plans.text import WORD_TOKENS_SQL
+from eddyline.session import scratch_path
 from eddyline.sources import generators as gen
 from eddyline.sources.lines import seconds_to_ts
-from eddyline.sources.tables import order_feed, readings
+from eddyline.sources.tables import order_feed, readings, stored_stream, text_lines
+from eddyline.streaming.runner import drain, use_rocksdb_state
+from eddyline.streaming.stateful import quiet_bursts_stream
 
 WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end timestamp, n_rows bigint, "
                          "first_seq bigint, last_seq bigint")
@@ -56,54 +60,30 @@ def udf_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 UDF_LIFECYCLE_SQL = "SELECT seq, sensor_id, temperature * 9.0 / 5.0 + 32.0 AS fahrenheit FROM sensor_readings"
 
 
-class QuietSensorProcess(st.KeyedProcess):
-    """Per sensor: count readings and, once no reading has arrived for ``quiet`` µs, emit the burst.
-
-    Each reading moves the sensor's timer to its clock plus the quiet time;
-    when the timer fires the burst (start, end, readings) is emitted and the
-    count restarts.
-    """
+def line_words(value: str) -> list[tuple[str, int]]:
+    """(word, 1) for each word of a line split at single spaces, without the empty words at its end."""
+    return [(word, 1) for word in value.rstrip(" ").split(" ")] if value.strip(" ") or not value else []
 
-    def __init__(self, quiet: int):
-        self.quiet = quiet
 
-    def start(self, key, first_row):
-        return {"n": 0, "first": None, "last": None, "timer": None}
+def udf_flat_map(spark: SparkSession, folder: str,
+                 function: Callable[[str], list[tuple[str, int]]] = line_words) -> DataFrame:
+    """The (word, one) pairs that ``function`` returns for each text line."""
+    return udf.flat_map(text_lines(spark, folder), function, ["value"], "word string, one int", keep=("line_id",))
 
-    def process(self, key, row, state, timers):
-        clock = int(row["_clock"])
-        if state["timer"] is not None:
-            timers.delete(state["timer"])
-        if state["first"] is None:
-            state["first"] = clock
-        state["n"] += 1
-        state["last"] = clock
-        state["timer"] = clock + self.quiet
-        timers.register(state["timer"])
-        return ()
 
-    def on_timer(self, key, when, state, timers):
-        out = [(*key, state["first"], state["last"], when, state["n"])]
-        state.update(n=0, first=None, last=None, timer=None)
-        return out
+UDF_FLAT_MAP_SQL = f"SELECT line_id, word, CAST(1 AS INTEGER) AS one FROM ({WORD_TOKENS_SQL})"
 
 
 def udf_keyed_process(spark: SparkSession, folder: str, quiet_seconds: int = 60) -> DataFrame:
-    """Bursts of readings per sensor, emitted by a timer once the sensor has been quiet for a minute."""
-    quiet = quiet_seconds * 1_000_000
-    r = readings(spark, folder).select("sensor_id", "seq", F.unix_micros("ingest_time").alias("_clock"))
-    # A quiet gap always fires the timer, so the process restarts cleanly after
-    # it: those gaps cut a hot sensor into segments that run in parallel.
-    prev = keyed_scan(r, ["sensor_id"], ["seq"], previous={"_prev_clock": "_clock"}, keep_bucket=True)
-    starts = F.when(F.col("_prev_clock").isNull() | (F.col("_clock") - F.col("_prev_clock") > quiet), F.col("seq"))
-    segmented = keyed_scan(prev.withColumn("_start", starts), ["sensor_id"], ["seq"],
-                           running={"_segment": ("max", "_start")})
-    schema = "sensor_id string, first_us bigint, last_us bigint, fired_us bigint, readings bigint"
-    out = st.run_keyed_process(segmented, ["sensor_id"], ["seq"], "_clock",
-                               lambda: QuietSensorProcess(quiet), schema, segment="_segment")
-    return out.select("sensor_id", F.timestamp_micros("first_us").alias("burst_start"),
-                      F.timestamp_micros("last_us").alias("burst_end"),
-                      F.timestamp_micros("fired_us").alias("fired_at"), "readings")
+    """Bursts of readings per sensor, emitted by a timer once the sensor has been quiet for a minute.
+
+    Runs as a stream over the stored readings, so bursts that are not over by its end stay in its state.
+    """
+    path = scratch_path(spark, "quiet-bursts")
+    use_rocksdb_state(spark)
+    bursts = quiet_bursts_stream(stored_stream(spark, folder, "sensor_readings"), quiet_seconds)
+    drain(bursts, f"{path}/table", f"{path}/progress")
+    return spark.read.schema(bursts.schema).parquet(f"{path}/table")
 
 
 UDF_KEYED_PROCESS_SQL = """
@@ -114,6 +94,7 @@ b AS (SELECT *, SUM(brk) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDE
 SELECT sensor_id, make_timestamp(MIN(c)) AS burst_start, make_timestamp(MAX(c)) AS burst_end,
        make_timestamp(MAX(c) + 60000000) AS fired_at, COUNT(*) AS readings
 FROM b GROUP BY sensor_id, bid
+HAVING MAX(c) + 60000000 <= (SELECT MAX(epoch_us(ingest_time)) // 1000 * 1000 FROM sensor_readings)
 """
 
 

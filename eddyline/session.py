@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC event time, adaptive execution for skewed
 # shuffles, Arrow for the few Python stages.
@@ -39,8 +39,7 @@ def _context(spark: SparkSession):
         return None
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if set."""
+def _checkpoint_setting(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     sc = _context(spark)
     if not value and sc is not None:
@@ -48,9 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or the warehouse folder where it names none."""
+    return _checkpoint_setting(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the session's checkpoint folder, setting ``fallback`` only when unset."""
-    root = checkpoint_root(spark)
+    root = _checkpoint_setting(spark)
     if root is None:
         root = fallback
         spark.conf.set("spark.checkpoint.dir", root)
@@ -61,11 +65,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; call ensure_checkpoint_dir first")
-    return os.path.join(root, "eddyline", f"{purpose}-{uuid.uuid4().hex}")
+    """A fresh, unique folder below the shared folder for one run."""
+    return f"{checkpoint_root(spark)}/eddyline/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table below the shared folder, and read from there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
@@ -94,21 +102,3 @@ def ship_library(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="eddyline")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from there.
-
-    Used between the passes of long multi-stage jobs on large inputs, so a lost
-    executor costs a re-read of the checkpoint instead of recomputing every
-    earlier shuffle. Requires ``spark.checkpoint.dir``; without it the frame is
-    returned unchanged (small local runs).
-    """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root is None:
-        return df
-    sc = _context(spark)
-    if sc is not None and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)

@@ -29,9 +29,9 @@ def latest_per_id(rows: DataFrame, id_col: str, order: str, ts_col: str, value:
 
 def merged_table(target: DataFrame, winners: DataFrame) -> DataFrame:
     """The target table after merging ``winners``: updated ids, new ids, untouched ids."""
-    kept = target.join(winners.select("id"), "id", "left_anti")
-    return winners.select("id", "times", "temperature").unionByName(
-        kept.select("id", "times", "temperature"))
+    new = winners.select("id", F.struct("times", "temperature").alias("_new"))
+    old = target.select("id", F.struct("times", "temperature").alias("_old"))
+    return old.join(new, "id", "full").select("id", F.coalesce("_new", "_old").alias("_row")).select("id", "_row.*")
 
 
 def as_jdbc_rows(readings: DataFrame) -> DataFrame:

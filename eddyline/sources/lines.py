@@ -84,6 +84,11 @@ def _reading_columns(lines: DataFrame) -> DataFrame:
         millis_to_ts(event_ms).alias("rt"))
 
 
+def tagged_readings(lines: DataFrame) -> DataFrame:
+    """Every raw reading line as it is, with ``valid``: whether it parses."""
+    return _reading_columns(lines).select(*[lines[c] for c in lines.columns], F.col("_valid").alias("valid"))
+
+
 def parsed_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid reading lines: line_id, id, event_ms, ts, temperature, rt.
 
@@ -131,6 +136,11 @@ def _order_columns(lines: DataFrame) -> DataFrame:
                         seconds_to_ts(F.col("ts")).alias("rt"))
 
 
+def tagged_orders(lines: DataFrame) -> DataFrame:
+    """Every raw order line as it is, with ``valid``: whether it parses."""
+    return _order_columns(lines).select(*[lines[c] for c in lines.columns], F.col("_valid").alias("valid"))
+
+
 def parsed_orders(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid order lines: line_id, order_id, user_id, money, ts, rt (and the ``keep`` columns)."""
     return _order_columns(lines).where("_valid").select(

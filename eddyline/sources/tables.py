@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stored_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same dataset as a stream, which picks up files as they are added to it."""
+    schema = read_table(spark, folder, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sensor readings: seq, sensor_id, ts, temperature, ingest_time, shard."""
     return read_table(spark, folder, "sensor_readings")

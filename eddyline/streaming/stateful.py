@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from eddyline.session import ship_library
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
-from eddyline.operators.state import RiseAlertProcess, Timers
+from eddyline.operators.state import rise_flush, rise_step
 
 JUMP_OUTPUT = StructType([
     StructField("seq", LongType()), StructField("sensor_id", StringType()),
@@ -197,104 +197,59 @@ def changelog_stream(df: DataFrame, key: str = "sensor_id", order: str = "seq")
     return out.select(order, key, "is_add", F.when(F.col("is_add"), F.col("_k")).otherwise(F.col("_k") - 1).alias("ct"))
 
 
-# ---------------------------------------------------------------- keyed process with timers
+# ---------------------------------------------------------------- timers
 
-class KeyedProcessAdapter(StatefulProcessor):
-    """Runs a batch ``KeyedProcess`` on a stream with event-time timers.
+def _next_milli(micros: int) -> int:
+    """Timers are in milliseconds: the first one that is not before ``micros``."""
+    return -(-micros // 1000)
 
-    Column names must not start with an underscore: the stateful processor's
-    Arrow transfer replaces such names with positional ones.
 
-    The process's state dict and pending timers are kept pickled in one value
-    state. Rows of a micro-batch are sorted by arrival; timers earlier than a
-    row's clock fire before it, exactly as in the batch runner, and timers left
-    pending fire once the watermark passes them. Clock values are microseconds;
-    stream timers are milliseconds, so a timer is registered at the next
-    millisecond boundary and ``on_timer`` receives the exact time.
-    """
+class RiseAlertProcessor(StatefulProcessor):
+    """Keeps the latest temperature and the pending deadline per sensor; a timer fires what no reading ends."""
 
-    def __init__(self, make_process, keys: list[str], order: list[str], clock: str, out_names: list[str]):
-        self.make_process, self.keys, self.order, self.clock = make_process, keys, order, clock
-        self.out_names = out_names
+    def __init__(self, horizon: int):
+        self.horizon = horizon
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.blob = handle.getValueState("blob", StructType([StructField("b", BinaryType())]))
-        self.proc = self.make_process()
-        self.proc.open()
-
-    def _load(self):
-        return pickle.loads(self.blob.get()[0]) if self.blob.exists() else (None, [])
+        self.alert = handle.getValueState("alert", StructType([
+            StructField("prev", DoubleType()), StructField("deadline", LongType())]))
 
-    def _save(self, key, state, timers) -> None:
-        pending = sorted(timers.live)
-        for when in pending:
-            self.handle.registerTimer(-(-when // 1000))
-        self.blob.update((pickle.dumps((state, pending)),))
+    def _state(self) -> dict:
+        return dict(zip(("prev", "deadline"), self.alert.get())) if self.alert.exists() else {}
 
-    def _emit(self, out):
-        if out:
-            yield pd.DataFrame.from_records(out, columns=self.out_names)
+    def _fired(self, key, state: dict, fired: list) -> Iterator[pd.DataFrame]:
+        self.alert.update((state["prev"], state["deadline"]))
+        if fired:
+            yield pd.DataFrame([(key[0], *alert) for alert in fired], columns=["sensor_id", "fired_us", "temperature"])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _sorted_rows(rows, self.order)
-        if batch.empty:
-            return
-        state, pending = self._load()
-        timers = Timers()
-        for when in pending:
-            timers.register(when)
-        out = []
-        for row in batch.to_dict("records"):
-            row = {k: _clean(v) for k, v in row.items()}
-            if state is None:
-                state = self.proc.start(key, row)
-            for when in timers.pop_before(row[self.clock]):
-                out.extend(self.proc.on_timer(key, when, state, timers))
-            out.extend(self.proc.process(key, row, state, timers))
-        self._save(key, state, timers)
-        yield from self._emit(out)
+        batch, state, fired = _sorted_rows(rows, "seq"), self._state(), []
+        for temperature, clock in zip(batch["temperature"].tolist(), batch["clock_us"].tolist()):
+            fired += rise_step(state, temperature, clock, self.horizon)
+        if state["deadline"] is not None:
+            self.handle.registerTimer(_next_milli(state["deadline"]))
+        yield from self._fired(key, state, fired)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state, pending = self._load()
-        if state is None:
-            return
-        limit = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        timers = Timers()
-        for when in pending:
-            timers.register(when)
-        out = []
-        for when in timers.pop_before(limit + 1):
-            out.extend(self.proc.on_timer(key, when, state, timers))
-        self.blob.update((pickle.dumps((state, sorted(timers.live))),))
-        yield from self._emit(out)
+        state = self._state()
+        if state["deadline"] is not None and _next_milli(state["deadline"]) <= expiredTimerInfo.getExpiryTimeInMs():
+            yield from self._fired(key, state, rise_flush(state))
 
     def close(self) -> None:
-        self.proc.close()
-
-
-def keyed_process_stream(df: DataFrame, keys: list[str], order: list[str], clock: str, event_time: str,
-                         make_process, schema: StructType, delay: str = "0 seconds") -> DataFrame:
-    """Run a ``KeyedProcess`` over a stream; timers follow the watermark on ``event_time``."""
-    ship_library(df.sparkSession)
-    timed = df.withWatermark(event_time, delay)
-    return timed.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=KeyedProcessAdapter(make_process, keys, order, clock, schema.fieldNames()),
-        outputStructType=schema, outputMode="Append", timeMode="EventTime")
+        pass
 
 
 def rise_alerts_stream(readings: DataFrame, horizon_seconds: int = 10) -> DataFrame:
     """Rise alerts on a stream: per-sensor state and timers on the arrival clock."""
     from pyspark.sql import functions as F
 
-    horizon = horizon_seconds * 1_000_000
+    ship_library(readings.sparkSession)
     rows = readings.where(F.col("temperature").isNotNull()).select(
-        "sensor_id", "seq", "temperature", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"),
-        F.lit(None).cast("double").alias("prev_value"))
-    schema = StructType([StructField("sensor_id", StringType()), StructField("fired_us", LongType()),
-                         StructField("temperature", DoubleType())])
-    fired = keyed_process_stream(rows, ["sensor_id"], ["seq"], "clock_us", "ingest_time",
-                                 lambda: RiseAlertProcess(horizon), schema)
+        "sensor_id", "seq", "temperature", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"))
+    fired = rows.withWatermark("ingest_time", "0 seconds").groupBy("sensor_id").transformWithStateInPandas(
+        RiseAlertProcessor(horizon_seconds * 1_000_000), "sensor_id string, fired_us long, temperature double",
+        "Append", "EventTime")
     return fired.select("sensor_id", F.timestamp_micros("fired_us").alias("fired_at"), "temperature")
 
 
@@ -351,27 +306,40 @@ def count_window_stream(readings: DataFrame, size: int = 10, slide: int = 2) ->
 
 # ---------------------------------------------------------------- delayed timer
 
-class DelayedTimerProcess:
+class DelayedTimerProcessor(StatefulProcessor):
     """Emits each reading's id length and, ``delay`` after each arrival, a timer row."""
 
-    def __init__(self, delay_us: int):
-        self.delay = delay_us
+    def __init__(self, delay: int):
+        self.delay = delay
 
-    def open(self):
-        pass
-
-    def close(self):
-        pass
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending", StructType([StructField("milli", LongType())]),
+                                          StructType([StructField("times", BinaryType())]))
 
-    def start(self, key, first_row):
-        return {}
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            due: dict[int, set[int]] = {}
+            for clock in batch["clock_us"].tolist():
+                due.setdefault(_next_milli(clock + self.delay), set()).add(clock + self.delay)
+            for milli, times in due.items():
+                if self.pending.containsKey((milli,)):
+                    times |= pickle.loads(self.pending.getValue((milli,))[0])
+                self.pending.updateValue((milli,), (pickle.dumps(times),))
+                self.handle.registerTimer(milli)
+            yield pd.DataFrame({"kind": "row", "sensor_id": key[0], "seq": batch["seq"].astype("Int64"),
+                                "id_length": batch["id_length"].astype("Int64"), "fire_us": pd.array([None] * len(batch), "Int64")})
 
-    def process(self, key, row, state, timers):
-        timers.register(int(row["clock_us"]) + self.delay)
-        return [("row", key[0], int(row["seq"]), int(row["id_length"]), None)]
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        milli = (expiredTimerInfo.getExpiryTimeInMs(),)
+        if self.pending.containsKey(milli):
+            times = sorted(pickle.loads(self.pending.getValue(milli)[0]))
+            self.pending.removeKey(milli)
+            none = pd.array([None] * len(times), "Int64")
+            yield pd.DataFrame({"kind": "timer", "sensor_id": key[0], "seq": none, "id_length": none, "fire_us": times})
 
-    def on_timer(self, key, when, state, timers):
-        return [("timer", key[0], None, None, when)]
+    def close(self) -> None:
+        pass
 
 
 def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFrame:
@@ -382,15 +350,67 @@ def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFra
 
     rows = readings.select("sensor_id", "seq", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"),
                            utf16_length("sensor_id").alias("id_length"))
-    schema = StructType([StructField("kind", StringType()), StructField("sensor_id", StringType()),
-                         StructField("seq", LongType()), StructField("id_length", LongType()),
-                         StructField("fire_us", LongType())])
-    out = keyed_process_stream(rows, ["sensor_id"], ["seq"], "clock_us", "ingest_time",
-                               lambda: DelayedTimerProcess(delay_seconds * 1_000_000), schema)
+    ship_library(readings.sparkSession)
+    out = rows.withWatermark("ingest_time", "0 seconds").groupBy("sensor_id").transformWithStateInPandas(
+        DelayedTimerProcessor(delay_seconds * 1_000_000),
+        "kind string, sensor_id string, seq long, id_length long, fire_us long", "Append", "EventTime")
     return out.select("kind", "sensor_id", "seq", F.col("id_length").cast("int").alias("id_length"),
                       F.timestamp_micros("fire_us").alias("fire_at"))
 
 
+# ---------------------------------------------------------------- quiet bursts
+
+class QuietBurstProcessor(StatefulProcessor):
+    """Gathers readings per sensor into bursts; a timer emits a burst once its sensor has been quiet."""
+
+    def __init__(self, quiet: int):
+        self.quiet = quiet
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.burst = handle.getValueState("burst", StructType([
+            StructField("first", LongType()), StructField("last", LongType()), StructField("n", LongType())]))
+
+    def _ended(self, key, bursts: list) -> pd.DataFrame:
+        return pd.DataFrame([(key[0], first, last, last + self.quiet, n) for first, last, n in bursts],
+                            columns=["sensor_id", "first_us", "last_us", "fired_us", "readings"])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        burst, ended = self.burst.get() if self.burst.exists() else None, []
+        for clock in _sorted_rows(rows, "clock_us")["clock_us"].tolist():
+            if burst is not None and clock > burst[1] + self.quiet:
+                ended.append(burst)
+                burst = None
+            burst = (burst[0], clock, burst[2] + 1) if burst else (clock, clock, 1)
+        self.burst.update(tuple(burst))
+        self.handle.registerTimer(_next_milli(burst[1] + self.quiet))
+        if ended:
+            yield self._ended(key, ended)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        burst = self.burst.get() if self.burst.exists() else None
+        if burst is not None and _next_milli(burst[1] + self.quiet) <= expiredTimerInfo.getExpiryTimeInMs():
+            self.burst.clear()
+            yield self._ended(key, [burst])
+
+    def close(self) -> None:
+        pass
+
+
+def quiet_bursts_stream(readings: DataFrame, quiet_seconds: int = 60) -> DataFrame:
+    """Bursts of readings per sensor, each emitted when no reading has followed for ``quiet_seconds``."""
+    from pyspark.sql import functions as F
+
+    ship_library(readings.sparkSession)
+    rows = readings.select("sensor_id", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"))
+    out = rows.withWatermark("ingest_time", "0 seconds").groupBy("sensor_id").transformWithStateInPandas(
+        QuietBurstProcessor(quiet_seconds * 1_000_000),
+        "sensor_id string, first_us long, last_us long, fired_us long, readings long", "Append", "EventTime")
+    return out.select("sensor_id", F.timestamp_micros("first_us").alias("burst_start"),
+                      F.timestamp_micros("last_us").alias("burst_end"),
+                      F.timestamp_micros("fired_us").alias("fired_at"), "readings")
+
+
 # ---------------------------------------------------------------- row frames in event-time order
 
 class OverRowsProcessor(StatefulProcessor):

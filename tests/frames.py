@@ -33,7 +33,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "item"):
@@ -46,7 +46,15 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
     for rec in df.itertuples(index=False, name=None):
         rows.append(tuple(_norm_value(pd.Timestamp(v) if hasattr(v, "year") and not isinstance(v, str) else v)
                           for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    # Numbers with rounding errors come last in the order.
+    return sorted(rows, key=lambda r: (tuple((x is None, str(type(x)), x if x is not None else 0)
+                                             for x in r if not isinstance(x, float)),
+                                       tuple(x for x in r if isinstance(x, float))))
+
+
+def _same(x: tuple, y: tuple) -> bool:
+    return all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+               for a, b in zip(x, y))
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -61,6 +69,6 @@ def compare(spark_df, duck_df: pd.DataFrame) -> tuple[bool, str]:
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _same(x, y):
             return False, f"first difference: {x} vs {y}"
     return True, f"{len(a)} rows equal"
