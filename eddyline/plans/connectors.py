@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.projection import as_reading_table
+from eddyline.session import scratch_path
 from eddyline.sinks import jdbc, kafka, keyvalue
+from eddyline.sinks.files import write_csv_table
 from eddyline.sources.tables import readings, sensor_target
 
 CSV_SOURCE_VIEW = "sensor_csv_source"
@@ -63,11 +65,13 @@ FROM sensor_readings WHERE temperature IS NOT NULL
 
 
 def sensor_csv_export(spark: SparkSession, folder: str, sensor: str = "sensor_6") -> DataFrame:
-    """One sensor's (id, temp) from the declared-schema table, as inserted by position into CSV."""
+    """One sensor's (id, temp) from the declared-schema table, inserted by position into a CSV table."""
     as_reading_table(readings(spark, folder)).withColumnRenamed("temperature", "temp") \
         .createOrReplaceTempView(CSV_SOURCE_VIEW)
     picked = spark.table(CSV_SOURCE_VIEW).where(F.col("id") == sensor).select("id", "temp")
-    return picked.toDF("id", "temperature")
+    path = scratch_path(spark, "sensor-csv")
+    write_csv_table(picked, path)
+    return spark.read.schema("id string, temperature double").csv(path)
 
 
 SENSOR_CSV_EXPORT_SQL = "SELECT sensor_id AS id, temperature FROM sensor_readings WHERE sensor_id = 'sensor_6'"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eddyline.operators import lateness as late
 from eddyline.operators import windows as win
 from eddyline.operators.ordered import BUCKET, with_buckets
+from eddyline.session import written
 from eddyline.sources.lines import parsed_orders, seconds_to_ts
 from eddyline.sources.tables import order_feed, order_lines, readings
 
@@ -122,8 +123,8 @@ def order_late_allowed_totals(spark: SparkSession, folder: str) -> DataFrame:
 def order_too_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output: parsed orders beyond the window's one-minute allowance."""
     c = _order_classes(spark, folder).where(F.col("late_class") == late.TOO_LATE)
-    return c.select("line_id", "order_id", "user_id", "money", "ts",
-                    seconds_to_ts(F.col("_ws")).alias("window_start"))
+    return written(c.select("line_id", "order_id", "user_id", "money", "ts",
+                            seconds_to_ts(F.col("_ws")).alias("window_start")), "too-late-orders")
 
 
 def _reading_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +143,7 @@ def sensor_coldest_late_allowed(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of the coldest-reading job: readings beyond the allowance."""
     c = _reading_classes(spark, folder).where(F.col("late_class") == late.TOO_LATE)
-    return c.select("seq", "sensor_id", "ts", "temperature")
+    return written(c.select("seq", "sensor_id", "ts", "temperature"), "too-late-readings")
 
 
 SENSOR_LATE_SIDE_OUTPUT_SQL = f"""

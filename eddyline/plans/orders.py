@@ -6,18 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.plans.lines import _int_sql
+from eddyline.session import scratch_path
 from eddyline.sources.lines import millis_to_ts, parsed_orders, rejected_orders
-from eddyline.sources.tables import order_feed, order_lines
+from eddyline.sources.tables import order_feed, order_lines, stored_stream
+from eddyline.streaming.jobs import ingest
+
+
+def _ingested(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return ingest(stored_stream(spark, folder, "order_lines"), parsed_orders, rejected_orders,
+                  scratch_path(spark, "order-lines"))
 
 
 def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid raw order lines as typed orders with event time."""
-    return parsed_orders(order_lines(spark, folder))
+    """The orders table that a stream of the raw lines appends to: valid lines, typed, with event time."""
+    return _ingested(spark, folder)[0]
 
 
 def order_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw order line that does not parse."""
-    return rejected_orders(order_lines(spark, folder))
+    """The quarantine table of the same stream: every raw order line that does not parse."""
+    return _ingested(spark, folder)[1]
 
 
 def order_window_money_5s(spark: SparkSession, folder: str) -> DataFrame:

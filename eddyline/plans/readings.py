@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from eddyline.operators import aggregates as agg
 from eddyline.operators import projection as proj
 from eddyline.operators import windows as win
+from eddyline.session import scratch_path, written
+from eddyline.sinks.files import write_labelled
 from eddyline.sources.lines import seconds_to_ts
 from eddyline.sources.tables import readings
 
@@ -47,9 +49,9 @@ FROM sensor_readings
 
 
 def split_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings tagged high (above 30) or low; each branch is a filter of this output."""
-    return proj.split_by_threshold(readings(spark, folder), 30.0).select(
-        "seq", "sensor_id", "temperature", "branch")
+    """Readings tagged high (above 30) or low, each branch written to a folder of its own."""
+    return written(proj.split_by_threshold(readings(spark, folder), 30.0).select(
+        "seq", "sensor_id", "temperature", "branch"), "threshold", by="branch")
 
 
 SPLIT_BY_THRESHOLD_SQL = """
@@ -72,8 +74,10 @@ FROM sensor_readings
 
 
 def labelled_output(spark: SparkSession, folder: str, label: str = "readings") -> DataFrame:
-    """Readings under a fixed label, ready for a shared sink."""
-    return proj.label_rows(readings(spark, folder).select("seq", "sensor_id", "ts", "temperature"), label)
+    """Readings written to a file sink under a fixed label, which lets several outputs share it."""
+    path = scratch_path(spark, "labelled")
+    write_labelled(readings(spark, folder).select("seq", "sensor_id", "ts", "temperature"), label, path)
+    return spark.read.parquet(path)
 
 
 LABELLED_OUTPUT_SQL = "SELECT seq, sensor_id, ts, temperature, 'readings' AS label FROM sensor_readings"

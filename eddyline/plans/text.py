@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from eddyline.functions.text import utf16_length
 from eddyline.operators import aggregates as agg
 from eddyline.operators.udf import register_string_hash
+from eddyline.session import scratch_path
 from eddyline.sources.files import nonempty_lines
-from eddyline.sources.tables import text_lines
+from eddyline.sources.tables import stored_stream, text_lines
 from eddyline.sources.values import values_table
+from eddyline.streaming.jobs import count_words
 
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +25,12 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return agg.word_count(text_lines(spark, folder))
 
 
+def word_count_batch_or_stream(spark: SparkSession, folder: str, stream: bool = True) -> DataFrame:
+    """The same final counts from a stream of the lines or from their table; the job follows its input."""
+    lines = stored_stream(spark, folder, "text_lines") if stream else text_lines(spark, folder)
+    return count_words(lines, scratch_path(spark, "word-count"))
+
+
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     """Per token occurrence, the word's count so far in line and position order."""
     return agg.word_count_running(text_lines(spark, folder))

@@ -69,11 +69,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/eddyline/{purpose}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as a table below the shared folder, and read from there."""
+def written(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+    """``df`` written as a table below the shared folder, and read from there.
+
+    ``by`` names a text column whose values each get a folder of their own.
+    """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 _SHIPPED: set[str] = set()

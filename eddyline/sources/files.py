@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from eddyline.functions.parsing import PAD, field, split_fields, strict_double, strict_integer
+from eddyline.functions.parsing import strict_double, strict_integer
 
 READING_CSV_SCHEMA = StructType([
     StructField("id", StringType()), StructField("timestamp", LongType()), StructField("temp", DoubleType())])
@@ -37,16 +37,12 @@ def csv_record_fields(lines: DataFrame, schema: StructType = READING_CSV_SCHEMA)
     the quotes; an empty id is null. Other records are left out.
     """
     names = schema.fieldNames()
-    fields = split_fields(F.col("value"))
-    raw_id = field(fields, 1)
-    unquoted = F.when(raw_id.rlike('^".*"$') & (F.length(raw_id) >= 2),
-                      F.expr("substring(_raw_id, 2, length(_raw_id) - 2)")).otherwise(F.col("_raw_id"))
-    second = strict_integer(field(fields, 2), "bigint")
-    third = strict_double(field(fields, 3))
-    parsed = lines.withColumn("_raw_id", raw_id).select(
-        "*", F.nullif(unquoted, F.lit("")).alias(names[0]), second.alias(names[1]), third.alias(names[2]))
-    return parsed.where((F.size(fields) >= 3) & F.col(names[1]).isNotNull() & F.col(names[2]).isNotNull()) \
-        .drop("_raw_id")
+    record = F.from_csv("value", ", ".join(f"{n} string" for n in names), {"escape": '"'})
+    parsed = lines.withColumn("_record", record).select(
+        "*", F.nullif(F.col("_record")[names[0]], F.lit("")).alias(names[0]),
+        strict_integer(F.col("_record")[names[1]], "bigint").alias(names[1]),
+        strict_double(F.col("_record")[names[2]]).alias(names[2])).drop("_record")
+    return parsed.where(F.col(names[1]).isNotNull() & F.col(names[2]).isNotNull())
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str,
@@ -74,5 +70,3 @@ def line_stream(spark: SparkSession, folder: str, schema: StructType | str | Non
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
 
-
-__all__ = ["PAD", "read_text", "nonempty_lines", "csv_record_fields", "read_csv_table", "line_stream"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,47 +23,30 @@ def window_stats_stream(readings: DataFrame, size: str = "10 seconds", delay: st
     return win.window_stats(timed, key, "rt", size)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite the batch's own folder: replaying a batch rewrites, never duplicates."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def ingest_readings_batch(readings_path: str, rejects_path: str):
-    """``foreachBatch`` function: parsed readings and rejected lines, each to its own table."""
+def ingest_batch(accept: Callable[[DataFrame], DataFrame], reject: Callable[[DataFrame], DataFrame], path: str):
+    """``foreachBatch`` function: accepted and rejected lines, each to its own table below ``path``.
 
+    A batch overwrites its own folder, so one that is replayed writes nothing twice.
+    """
     def apply(lines: DataFrame, batch_id: int) -> None:
-        tagged = lines.withColumn("_p", ln.parse_reading_line(F.col("value"), F.col("channel") == "kafka"))
-        tagged.persist()
-        try:
-            _write_batch(tagged.where(F.col("_p.valid")).select(
-                "line_id", "_p.id", "_p.event_ms", "_p.ts", "_p.temperature", "_p.rt"), readings_path, batch_id)
-            _write_batch(tagged.where(~F.col("_p.valid")).select("line_id", "channel", "value"),
-                         rejects_path, batch_id)
-        finally:
-            tagged.unpersist()
+        for table, rows in (("accepted", accept(lines)), ("rejected", reject(lines))):
+            rows.write.mode("overwrite").parquet(f"{path}/{table}/batch_id={batch_id}")
 
     return apply
 
 
-def ingest_orders_batch(orders_path: str, rejects_path: str):
-    """``foreachBatch`` function: parsed orders and rejected order lines."""
-
-    def apply(lines: DataFrame, batch_id: int) -> None:
-        tagged = lines.withColumn("_p", ln.parse_order_line(F.col("value")))
-        tagged.persist()
-        try:
-            _write_batch(tagged.where(F.col("_p.valid")).select(
-                "line_id", "_p.order_id", "_p.user_id", "_p.money", "_p.ts", "_p.rt"), orders_path, batch_id)
-            _write_batch(tagged.where(~F.col("_p.valid")).select("line_id", "value"), rejects_path, batch_id)
-        finally:
-            tagged.unpersist()
-
-    return apply
+def ingest(lines: DataFrame, accept: Callable[[DataFrame], DataFrame], reject: Callable[[DataFrame], DataFrame],
+           path: str) -> tuple[DataFrame, DataFrame]:
+    """Append the lines available on a stream to two tables below ``path``: what ``accept`` makes of them, and the rejects.
 
+    Called again with the same ``path``, it goes on after the last line it has written.
+    """
+    from eddyline.streaming.runner import drain_batches
 
-def word_count_stream(lines: DataFrame) -> DataFrame:
-    """Running count per word over a stream of lines (update or complete mode)."""
-    return agg.word_count(lines)
+    drain_batches(lines, ingest_batch(accept, reject, path), f"{path}/progress")
+    read = lines.sparkSession.read
+    return tuple(read.schema(make(lines).schema).parquet(f"{path}/{table}").drop("batch_id")
+                 for table, make in (("accepted", accept), ("rejected", reject)))
 
 
 def word_count_any(lines: DataFrame) -> DataFrame:
@@ -95,23 +80,25 @@ def run_window_stats(spark, landing: str, out: str, checkpoint: str, schema, siz
     return spark.read.parquet(out)
 
 
-def drain_word_count(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                     partitions: int | None = None):
-    """Count words over the text files in ``landing`` as a stream, drained to the end.
+def count_words(lines: DataFrame, path: str) -> DataFrame:
+    """Final word counts of a table of lines, or of a stream of them once it has drained.
 
-    Each micro-batch replaces ``out`` with the complete counts so far, so the
-    table holds the final counts once the stream has drained.
+    A stream's counts go to a table below ``path``; each micro-batch adds the counts so far, and
+    the last one holds the result.
     """
-    from eddyline.sources.files import line_stream
     from eddyline.streaming.runner import drain_batches
 
-    stream = line_stream(spark, landing, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger)
+    counts = word_count_any(lines)
+    if not lines.isStreaming:
+        return counts
 
-    def keep_latest(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
 
-    drain_batches(word_count_any(stream), keep_latest, checkpoint, output_mode="complete", partitions=partitions)
-    return spark.read.parquet(out)
+    drain_batches(counts, keep, f"{path}/progress", output_mode="complete")
+    written = lines.sparkSession.read.parquet(f"{path}/counts")
+    last = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def window_rows_stream(readings: DataFrame, size: str = "15 seconds", delay: str = "5 days") -> DataFrame:

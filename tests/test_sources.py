@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eddyline.sinks.files import write_labelled
 from eddyline.sources import generators as gen
-from eddyline.sources.files import line_stream
+from eddyline.sources.files import csv_record_fields, line_stream
 from eddyline.sources.kafka import parse_messages, topic_rows
 from eddyline.sources.lines import parse_reading_line
 from eddyline.streaming.landing import land_in_order
@@ -80,3 +80,10 @@ def test_csv_files_read_with_declared_schema(spark, tmp_path):
     rows = sorted(tuple(r) for r in spark.sql("SELECT id, timestamp, temp FROM landed_readings").collect())
     assert rows == [("sensor_1", 1772410141, 55.6), ("sensor_2", 1772410142, 10.0), ("sensor_3", 1772410143, 7.5)]
     assert table.schema.simpleString() == "struct<id:string,timestamp:bigint,temp:double>"
+
+
+def test_quoted_ids_hold_commas(spark):
+    lines = spark.createDataFrame([(1, '"a,b",5,1.5'), (2, '"",6, 2 '), (3, 'c,7'), (4, 'd,8,x'), (5, 'e,9,3,more'), (6, "")],
+                                  "line_id long, value string")
+    got = csv_record_fields(lines).select("line_id", "id", "timestamp", "temp").orderBy("line_id").collect()
+    assert [tuple(r) for r in got] == [(1, "a,b", 5, 1.5), (2, None, 6, 2.0), (5, "e", 9, 3.0)]

@@ -50,8 +50,7 @@ def test_window_stats_stream_survives_restart(spark, tiny, tmp_path):
 
 def test_ingest_stream_quarantines_and_restarts(spark, tiny, tmp_path):
     lines = spark.read.parquet(f"{tiny}/reading_lines.parquet")
-    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    landing = str(tmp_path / "landing")
     staged = str(tmp_path / "staged")
     paths = land_in_order(lines, "line_id", staged, 4)
     os.makedirs(landing)
@@ -59,9 +58,7 @@ def test_ingest_stream_quarantines_and_restarts(spark, tiny, tmp_path):
         for p in batch:
             os.replace(p, os.path.join(landing, os.path.basename(p)))
         stream = line_stream(spark, landing, lines.schema, fmt="parquet", max_files_per_trigger=1)
-        runner.drain_batches(stream, jobs.ingest_readings_batch(good, bad), ckpt)
-    parsed = spark.read.parquet(good).drop("batch_id")
-    rejected = spark.read.parquet(bad).drop("batch_id")
+        parsed, rejected = jobs.ingest(stream, ln.parsed_readings, ln.rejected_readings, str(tmp_path / "tables"))
     _same(parsed, ln.parsed_readings(lines))
     _same(rejected, ln.rejected_readings(lines))
 
@@ -151,6 +148,25 @@ def test_rise_alerts_stream_matches_batch(spark, tiny, tmp_path):
     _same(got, st.rise_alerts(readings, 10))
 
 
+def test_rise_alerts_stream_keeps_pending_timers_over_a_restart(spark, tmp_path):
+    """A rise before the stop alerts after the restart; a fall after the restart cancels another."""
+    runner.use_rocksdb_state(spark)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "seq long, sensor_id string, temperature double, ingest_time timestamp"
+
+    def land(rows):
+        at = [(seq, sensor, t, base + dt.timedelta(seconds=s)) for seq, sensor, t, s in rows]
+        spark.createDataFrame(at, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = line_stream(spark, str(tmp_path / "landing"), schema, fmt="parquet")
+        runner.drain(stateful.rise_alerts_stream(stream), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+
+    land([(1, "a", 1.0, 0), (2, "b", 1.0, 0), (3, "a", 2.0, 2), (4, "b", 2.0, 2)])
+    land([(5, "b", 1.5, 8), (6, "c", 1.0, 30)])
+    land([(7, "c", 1.0, 31)])
+    got = spark.read.parquet(str(tmp_path / "out")).select("sensor_id", F.unix_seconds("fired_at"), "temperature").collect()
+    assert [tuple(r) for r in got] == [("a", int(base.timestamp()) + 12, 2.0)]
+
+
 def _land_end(spark, schema, order, landing, end_row):
     """Land the end row twice, in two later files.
 
@@ -221,10 +237,9 @@ def test_lateness_classes_on_a_stream(spark, tiny, tmp_path):
 def test_order_ingest_stream(spark, tiny, tmp_path):
     lines = spark.read.parquet(f"{tiny}/order_lines.parquet")
     stream = _stream_of(spark, lines, "line_id", tmp_path, files=3)
-    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
-    runner.drain_batches(stream, jobs.ingest_orders_batch(good, bad), str(tmp_path / "ckpt"))
-    _same(spark.read.parquet(good).drop("batch_id"), ln.parsed_orders(lines))
-    _same(spark.read.parquet(bad).drop("batch_id"), ln.rejected_orders(lines))
+    parsed, rejected = jobs.ingest(stream, ln.parsed_orders, ln.rejected_orders, str(tmp_path / "tables"))
+    _same(parsed, ln.parsed_orders(lines))
+    _same(rejected, ln.rejected_orders(lines))
 
 
 def test_jdbc_merge_per_micro_batch(spark, tiny, tmp_path):
