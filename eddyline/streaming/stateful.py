@@ -9,15 +9,23 @@ state store, so a restarted query continues where it stopped.
 from __future__ import annotations
 
 import pickle
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from eddyline.session import ship_library
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
+from eddyline.operators import state as batch_state
 from eddyline.operators.state import rise_flush, rise_step
+from eddyline.session import ship_library
+
+# Spark also runs a Python process beside the driver for these processors, which
+# the archive for the executors does not reach: their code travels with them.
+for _module in (sys.modules[__name__], batch_state):
+    cloudpickle.register_pickle_by_value(_module)
 
 JUMP_OUTPUT = StructType([
     StructField("seq", LongType()), StructField("sensor_id", StringType()),
