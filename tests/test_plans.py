@@ -5,9 +5,9 @@ import pytest
 from eddyline.plans import readings, udfs
 from tests.test_oracles import CASES
 
-# Jobs whose purpose is to run user Python (or timer logic) on the cluster.
+# Jobs whose purpose is to run user Python on the cluster.
 PYTHON_JOBS = {"sensor_avg_accumulator", "sensor_window_udf_summary", "udf_lifecycle", "udf_keyed_process",
-               "sensor_rise_alerts"}
+               "udf_flat_map"}
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "MapInArrow")
 
