@@ -1,9 +1,10 @@
-"""Licence notices in documents, found by how well a known notice helps to compress a line.
+"""Licence notices in documents, found by how well the text helps to compress a known notice.
 
-Lines that speak of licences are compressed alone and with each known notice as a
-raw dictionary. The more a notice saves, the more of its wording the line has. The
-best ones are then compared word by word, which decides between licences whose
-notices differ in a word or a number.
+Sentences that speak of licences are read over line breaks and comment marks. Each
+known notice is compressed alone and with the sentence as a raw dictionary. The more
+that saves, the more of the notice's wording the sentence has, whatever else it says.
+The notices it helps are then compared word by word, which decides between licences
+whose notices differ in a word or a number.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,9 @@ NOTICES = [
     ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License v3.0."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -45,79 +49,148 @@ NOTICES = [
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
-CANDIDATE = r"(?i)licen[cs]|copyright|public domain|permission is hereby|redistribution and use|\bCC[ -]?(BY|0)"
-COMPARED = 5
+CANDIDATE = r"(?i)licen[cs]|copyright|public\W+domain|permission\W+is\W+hereby|redistribution\W+and\W+use|\bCC\W*(BY|0)"
+SENTENCE_END = re.compile(r"(?<=[a-z0-9)\"'][.!?])\s+(?=\W*[A-Z])|\n\s*\n")
+WORD = re.compile(r"\w+(?:[-.]\w+)*")
+REACH = 600
 MIN_SAVED = 0.25
 MAX_MISSING = 0.15
+MAX_GAP = 10
 
-FOUND = "struct<licence:string,saved:double,missing:int,changed:string>"
+FOUND = "array<struct<line:int,licence:string,saved:double,missing:int,changed:string>>"
 
 
 def words(text: str) -> list[str]:
     """Lower-case words and numbers; hyphens and inner dots belong to a word."""
-    return re.findall(r"\w+(?:[-.]\w+)*", text.lower())
+    return WORD.findall(text.lower())
+
+
+class Match(NamedTuple):
+    """A notice in a text: the best ones sort first. ``places`` has where its words begin."""
+
+    missing: int
+    n_changed: int
+    unsaved: float
+    licence: str
+    changed: str
+    places: tuple[int, ...]
+    telling: tuple[int, ...]
 
 
 class NoticeFinder:
-    """Compressors primed with each notice."""
+    """Known notices with their compressed sizes."""
 
     def __init__(self):
+        self.notices = [(name, words(notice)) for name, notice in NOTICES]
+        self.alone = [self._size(" ".join(notice)) for _, notice in self.notices]
+        self.matches = lru_cache(4_096)(self._matches)
+
+    @staticmethod
+    def _compressor(known: str = ""):
         import zstandard
 
-        def compressor(notice: str | None):
-            primed = {"dict_data": zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)} if notice else {}
-            return zstandard.ZstdCompressor(level=19, write_content_size=False, **primed)
-
-        self.plain = compressor(None)
-        self.primed = [(name, notice, compressor(notice)) for name, notice in NOTICES]
-        self.find = lru_cache(4_096)(self._find)
-
-    def _find(self, line: str) -> dict | None:
-        data = line.encode()
-        alone = len(self.plain.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / alone, name, notice) for name, notice, c in self.primed), reverse=True)
-        judged = []
-        for share, name, notice in saved[:COMPARED]:
-            missing, changed = differences(notice, line)
-            if share >= MIN_SAVED / (1 + len(data) // 400) and missing <= MAX_MISSING * len(words(notice)):
-                judged.append((missing, len(changed), -share, name, " ".join(changed)))
-        if not judged:
-            return None
-        missing, _, share, name, changed = min(judged)
-        return {"licence": name, "saved": -share, "missing": missing, "changed": changed}
-
-
-def differences(notice: str, line: str) -> tuple[int, list[str]]:
-    """How many of the notice's words the line lacks, and the line's words that stand between those it has."""
-    a, b = words(notice), words(line)
-    same = [m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(a), []
-    inside = range(same[0].b, same[-1].b + same[-1].size)
-    kept = {k for m in same for k in range(m.b, m.b + m.size)}
-    return len(a) - len(kept), [b[k] for k in inside if k not in kept]
+        primed = {"dict_data": zstandard.ZstdCompressionDict(known.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)} if known else {}
+        return zstandard.ZstdCompressor(level=19, write_content_size=False, **primed)
+
+    def _size(self, text: str) -> int:
+        return len(self._compressor().compress(text.encode()))
+
+    def _matches(self, sentence: str) -> list[Match]:
+        """Every place of every notice that the sentence has, also of notices that share words."""
+        found = [(m.group().lower(), m.start()) for m in WORD.finditer(sentence)]
+        own, starts = [w for w, _ in found], [at for _, at in found]
+        compressor = self._compressor(" ".join(own))
+        matcher, matches = SequenceMatcher(None, autojunk=False), []
+        matcher.set_seq2(own)
+        for (name, notice), alone in zip(self.notices, self.alone):
+            unsaved = len(compressor.compress(" ".join(notice).encode())) / alone
+            if 1 - unsaved < MIN_SAVED:
+                continue
+            matcher.set_seq1(notice)
+            pairs = set(zip(notice, notice[1:]))
+            for kept in occurrences(matcher, notice, own):
+                changed = sorted(set(range(kept[0], kept[-1])) - set(kept))
+                telling = [k for k in kept if k and (own[k - 1], own[k]) in pairs]
+                matches.append(Match(len(notice) - len(kept), len(changed), unsaved, name, " ".join(own[k] for k in changed),
+                                     tuple(starts[k] for k in kept), tuple(starts[k] for k in telling)))
+        return matches
+
+    def find(self, text: str | None) -> list[dict]:
+        """One entry for each line and licence whose notice begins there."""
+        matches = []
+        for start, sentence in licence_sentences(text or ""):
+            matches += [m._replace(places=tuple(start + k for k in m.places), telling=tuple(start + k for k in m.telling))
+                        for m in self.matches(sentence)]
+        taken, accepted = set(), []
+        for m in sorted(matches):
+            if not taken.issuperset(m.telling):  # otherwise a better match explains these words
+                taken.update(m.places)
+                accepted.append(m)
+        found, line, at = {}, 1, 0
+        for m in sorted(accepted, key=lambda m: m.places[0]):
+            line, at = line + text.count("\n", at, m.places[0]), m.places[0]
+            found[line, m.licence] = min(m, found.get((line, m.licence), m))
+        return [{"line": line, "licence": licence, "saved": 1 - m.unsaved, "missing": m.missing, "changed": m.changed}
+                for (line, licence), m in found.items()]
+
+
+def licence_sentences(text: str) -> Iterator[tuple[int, str]]:
+    """Sentences that speak of licences, and where they begin; long ones in pieces that overlap."""
+    done = 0
+    for m in re.finditer(CANDIDATE, text, re.ASCII):
+        if m.start() < done:
+            continue
+        start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
+        for stop in SENTENCE_END.finditer(text, start, m.start()):
+            start = stop.end()
+        stop = SENTENCE_END.search(text, m.end(), end)
+        # A notice near a cut may go on behind it, so candidates there get a piece of their own.
+        done = stop.start() if stop else end if end == len(text) else end - REACH // 2
+        yield start, text[start:stop.start() if stop else end]
+
+
+def occurrences(matcher: SequenceMatcher, notice: list[str], own: list[str]) -> Iterator[list[int]]:
+    """Where the notice's words stand in ``own``, once for each time that enough of them follow each other closely."""
+    least = len(notice) - int(MAX_MISSING * len(notice))
+    open_ = [(0, len(own))]
+    while open_:
+        low, high = open_.pop()
+        if high - low < least:
+            continue
+        core = matcher.find_longest_match(0, len(notice), low, high)
+        if core.size < 2:
+            continue
+        rest = len(notice) - core.a - core.size
+        near = max(low, core.b - core.a - (MAX_GAP if core.a else 0)), min(high, core.b + core.size + rest + (MAX_GAP if rest else 0))
+        blocks = SequenceMatcher(None, notice, own[near[0]:near[1]], autojunk=False).get_matching_blocks()
+        kept = [near[0] + k for m in blocks for k in range(m.b, m.b + m.size)]
+        if len(kept) >= least:
+            yield kept
+            open_ += [(low, kept[0]), (kept[-1] + 1, high)]
+        else:
+            open_ += [(low, core.b), (core.b + core.size, high)]
 
 
 def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(row, line, licence, saved, missing, changed) for every line that holds a known notice.
+    """(row, line, licence, saved, missing, changed) for every known notice, alone on its line or not.
 
-    ``line`` counts from 1. ``saved`` is the share of the compressed size that the
-    notice saves. Null and empty texts have no notices.
+    ``line`` counts from 1 and is where the notice begins. A licence is named once a
+    line. ``saved`` is the share of the notice's compressed size that the text saves.
+    Null and empty texts have no notices.
     """
     ship_library(docs.sparkSession)
 
     @F.arrow_udf(FOUND)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = NoticeFinder()
-        kind = pa.struct([("licence", pa.string()), ("saved", pa.float64()), ("missing", pa.int32()), ("changed", pa.string())])
+        kind = pa.list_(pa.struct([("line", pa.int32()), ("licence", pa.string()), ("saved", pa.float64()),
+                                   ("missing", pa.int32()), ("changed", pa.string())]))
         for batch in batches:
-            yield pa.array([finder.find(line) for line in batch.to_pylist()], kind)
+            yield pa.array([finder.find(value.as_py()) for value in batch], kind)
 
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("value")))
-    candidates = docs.where(F.col(text).rlike(CANDIDATE)).select(
-        F.struct("*").alias("row"), F.inline(F.filter(lines, lambda x: x["value"].rlike(CANDIDATE))))
-    judged = candidates.select("row", "line", found("value").alias("found"))
-    return where_computed(judged, F.col("found").isNotNull()).select("row", "line", "found.*")
+    candidates = docs.where(F.col(text).rlike(CANDIDATE)).select(F.struct("*").alias("row"), F.col(text).alias("value"))
+    judged = candidates.select("row", found("value").alias("found"))
+    return where_computed(judged, F.size("found") > 0).select("row", F.inline("found"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

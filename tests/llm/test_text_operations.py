@@ -172,6 +172,27 @@ def test_licences_differ_by_exact_words(spark):
     assert found == {k: v for k, v in enumerate(lines.values()) if v}
 
 
+def test_licences_within_other_text(spark):
+    """Prose around a notice, its line breaks and other notices beside it hide none."""
+    prose = "this small tool reads the tables of a shop and writes a list of what was sold on each day of the week"
+    texts = [
+        (f"{prose}. Licensed under the MIT License. {prose}", [(1, "MIT")]),
+        (f"{prose}\nand is licensed under the Apache License, Version 2.0, {prose}", [(2, "Apache-2.0")]),
+        ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and", [(1, "MIT")]),
+        ("\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted", [(2, "BSD-3-Clause")]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", [(1, "MPL-2.0")]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", [(1, "Apache-2.0"), (1, "MIT")]),
+        ("Licensed under the GNU General Public License, version 2 or version 3.", [(1, "GPL-2.0"), (1, "GPL-3.0")]),
+        ("Licensed under the GNU Lesser General Public License, version 3.", [(1, "LGPL-3.0")]),
+        ("Licensed under the MIT License\nand once more\nLicensed under the MIT License", [(1, "MIT"), (3, "MIT")]),
+        (f"{f'{prose} ' * 20}licensed under the ISC license {f'{prose} ' * 20}", [(1, "ISC")]),
+        (f"licence. {prose} under the licence of the town", []), ("licence", []),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.row.doc_id, r.line, r.licence) for r in licences.licence_notices(docs).collect())
+    assert found == [(k, *notice) for k, (_, notices) in enumerate(texts) for notice in notices]
+
+
 def test_toxicity_learns_words_and_handles_odd_rows(spark):
     # Made-up insults: words that begin with "zorb" mark the toxic texts.
     rows = [(i, _invented(i, 60) + (f" zorb{'abcdefg'[i % 7]} you" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
