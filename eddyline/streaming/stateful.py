@@ -368,8 +368,38 @@ def delayed_timer_stream(readings: DataFrame, delay_seconds: int = 5) -> DataFra
 
 # ---------------------------------------------------------------- quiet bursts
 
+BURST_COLUMNS = ["sensor_id", "first_us", "last_us", "readings"]
+
+
+def join_bursts(bursts: pd.DataFrame, quiet: int) -> pd.DataFrame:
+    """Bursts of the same sensor as one where the later begins at most ``quiet`` after the earlier ends; ordered by start."""
+    sensor = pd.Series(pd.factorize(bursts["sensor_id"], use_na_sentinel=False)[0], bursts.index)
+    bursts = bursts.assign(sensor=sensor).sort_values(["sensor", "first_us"], ignore_index=True)
+    ended = bursts.groupby("sensor")["last_us"].cummax().shift(fill_value=0)
+    opens = (bursts["sensor"] != bursts["sensor"].shift()) | (bursts["first_us"] > ended + quiet)
+    joined = bursts.groupby(opens.cumsum()).agg({"first_us": "min", "last_us": "max", "readings": "sum"})
+    return joined.assign(sensor_id=bursts["sensor_id"][opens].to_numpy())[BURST_COLUMNS]
+
+
+def burst_parts(readings: DataFrame, quiet: int) -> DataFrame:
+    """The readings joined to bursts as far as each task can tell from the rows it reads, so that few rows are left of a busy sensor."""
+    from pyspark.sql import functions as F
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield join_bursts(batch, quiet)
+
+    clock = F.unix_micros("ingest_time")
+    single = readings.where("ingest_time IS NOT NULL").select(
+        "sensor_id", clock.alias("first_us"), clock.alias("last_us"), F.lit(1).cast("long").alias("readings"))
+    return single.mapInPandas(joined, "sensor_id string, first_us long, last_us long, readings long")
+
+
 class QuietBurstProcessor(StatefulProcessor):
-    """Gathers readings per sensor into bursts; a timer emits a burst once its sensor has been quiet."""
+    """Joins parts of bursts per sensor; a timer emits a burst once its sensor has been quiet.
+
+    Holds the bursts of a micro-batch, not its readings.
+    """
 
     def __init__(self, quiet: int):
         self.quiet = quiet
@@ -379,40 +409,45 @@ class QuietBurstProcessor(StatefulProcessor):
         self.burst = handle.getValueState("burst", StructType([
             StructField("first", LongType()), StructField("last", LongType()), StructField("n", LongType())]))
 
-    def _ended(self, key, bursts: list) -> pd.DataFrame:
-        return pd.DataFrame([(key[0], first, last, last + self.quiet, n) for first, last, n in bursts],
-                            columns=["sensor_id", "first_us", "last_us", "fired_us", "readings"])
+    def _ended(self, bursts: pd.DataFrame) -> pd.DataFrame:
+        return bursts.assign(fired_us=bursts["last_us"] + self.quiet)[["sensor_id", "first_us", "last_us", "fired_us", "readings"]]
+
+    def _open(self, key) -> list[pd.DataFrame]:
+        return [pd.DataFrame([(key[0], *self.burst.get())], columns=BURST_COLUMNS)] if self.burst.exists() else []
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        burst, ended = self.burst.get() if self.burst.exists() else None, []
-        for clock in _sorted_rows(rows, "clock_us")["clock_us"].tolist():
-            if burst is not None and clock > burst[1] + self.quiet:
-                ended.append(burst)
-                burst = None
-            burst = (burst[0], clock, burst[2] + 1) if burst else (clock, clock, 1)
-        self.burst.update(tuple(burst))
-        self.handle.registerTimer(_next_milli(burst[1] + self.quiet))
-        if ended:
-            yield self._ended(key, ended)
+        bursts = self._open(key)
+        for part in rows:
+            if len(part):
+                bursts = [join_bursts(pd.concat([*bursts, part[BURST_COLUMNS]], ignore_index=True), self.quiet)]
+        ended, last = bursts[0].iloc[:-1], bursts[0].iloc[-1]
+        self.burst.update((int(last["first_us"]), int(last["last_us"]), int(last["readings"])))
+        self.handle.registerTimer(_next_milli(int(last["last_us"]) + self.quiet))
+        if len(ended):
+            yield self._ended(ended)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        burst = self.burst.get() if self.burst.exists() else None
-        if burst is not None and _next_milli(burst[1] + self.quiet) <= expiredTimerInfo.getExpiryTimeInMs():
-            self.burst.clear()
-            yield self._ended(key, [burst])
+        for burst in self._open(key):
+            if _next_milli(int(burst["last_us"].iloc[0]) + self.quiet) <= expiredTimerInfo.getExpiryTimeInMs():
+                self.burst.clear()
+                yield self._ended(burst)
 
     def close(self) -> None:
         pass
 
 
 def quiet_bursts_stream(readings: DataFrame, quiet_seconds: int = 60) -> DataFrame:
-    """Bursts of readings per sensor, each emitted when no reading has followed for ``quiet_seconds``."""
+    """Bursts of readings per sensor, each emitted when no reading has followed for ``quiet_seconds``.
+
+    A reading behind the watermark is dropped, unless it arrives in one burst with a reading that is not.
+    """
     from pyspark.sql import functions as F
 
     ship_library(readings.sparkSession)
-    rows = readings.select("sensor_id", "ingest_time", F.unix_micros("ingest_time").alias("clock_us"))
-    out = rows.withWatermark("ingest_time", "0 seconds").groupBy("sensor_id").transformWithStateInPandas(
-        QuietBurstProcessor(quiet_seconds * 1_000_000),
+    quiet = quiet_seconds * 1_000_000
+    parts = burst_parts(readings, quiet).withColumn("ingest_time", F.timestamp_micros("last_us"))
+    out = parts.withWatermark("ingest_time", "0 seconds").groupBy("sensor_id").transformWithStateInPandas(
+        QuietBurstProcessor(quiet),
         "sensor_id string, first_us long, last_us long, fired_us long, readings long", "Append", "EventTime")
     return out.select("sensor_id", F.timestamp_micros("first_us").alias("burst_start"),
                       F.timestamp_micros("last_us").alias("burst_end"),

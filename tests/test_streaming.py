@@ -211,6 +211,30 @@ def test_window_rows_released_on_close(spark, tiny, tmp_path):
     _same(spark.read.parquet(str(tmp_path / "out")).where(F.col("sensor_id") != "__end__"), expected)
 
 
+def test_busy_sensors_reach_the_burst_state_as_few_rows(spark, tmp_path):
+    """Made-up readings: one sensor without a pause longer than a minute, one with many, out of order."""
+    start, minute = dt.datetime(2026, 3, 2), dt.timedelta(minutes=1)
+    rows = [("busy", start + k * dt.timedelta(seconds=1)) for k in range(20_000)]
+    rows += [("calm", start + (k * 5 + k % 2) * minute) for k in range(40)] + [("calm", start + minute), ("calm", start + 7 * minute)]
+    readings = spark.createDataFrame(rows + [("__end__", dt.datetime(2100, 1, 1))], "sensor_id string, ingest_time timestamp")
+    parts = stateful.burst_parts(readings.where("sensor_id = 'busy'").coalesce(1), 60_000_000)
+    assert parts.count() <= 4 and parts.agg(F.sum("readings")).first()[0] == 20_000
+
+    runner.use_rocksdb_state(spark)
+    landing = str(tmp_path / "landing")
+    readings.repartition(5).write.parquet(landing)
+    runner.drain(stateful.quiet_bursts_stream(spark.readStream.schema(readings.schema).parquet(landing)),
+                 str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    expected = []
+    for sensor, at in sorted(rows):
+        if expected and expected[-1][0] == sensor and at - expected[-1][2] <= minute:
+            expected[-1] = (sensor, expected[-1][1], at, at + minute, expected[-1][4] + 1)
+        else:
+            expected.append((sensor, at, at, at + minute, 1))
+    found = spark.read.parquet(str(tmp_path / "out")).where("sensor_id <> '__end__'")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_delayed_timer_stream(spark, tiny, tmp_path):
     runner.use_rocksdb_state(spark)
     readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
