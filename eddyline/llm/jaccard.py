@@ -238,10 +238,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones: the one with the smallest doc_id."""
-    groups = similar_groups(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of similar ones: the one with the smallest doc_id.
+
+    Rows that share a doc_id but not their text are documents of their own, so all stay
+    that are not similar. Of rows with the same doc_id and text one stays. Rows without
+    a doc_id are compared with nothing and all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL").withColumn("_document", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(named.select(F.col("_document").alias("doc_id"), "text"))
+    ids = named.select("_document", F.col("doc_id").alias("_id")).distinct()
+    kept = groups.select(F.col("doc_id").alias("_document"), "component_id").join(ids, "_document").groupBy("component_id").agg(
+        F.min(F.struct("_id", "_document")).alias("first")).select("first._document")
+    own = named.dropDuplicates(["_document"]).join(kept, "_document", "left_semi")
+    return own.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

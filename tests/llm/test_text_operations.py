@@ -88,6 +88,16 @@ def test_large_blocks_are_searched_in_chunks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(rows)
 
 
+def test_only_similar_documents_are_dropped(spark):
+    copied, other, third = _invented(21, 80), _invented(22, 80), _invented(23, 80)
+    rows = [(1, other), (3, copied), (2, copied), (2, third), (4, copied + " end"), (5, "same row"), (5, "same row"), (6, None), (6, ""),
+            (7, third), (None, copied), (None, "no id"), (None, "no id"), (None, None)]
+    kept = jaccard.keep_one(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(1, other), (2, copied), (2, third), (5, "same row"), (6, None), (6, ""),
+                (None, copied), (None, "no id"), (None, "no id"), (None, None)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_widespread_lines_stay_once(spark):
     line = "Subscribe to our weekly letter"
     rows = [(i, f"own text number {i} of many\n{line}", f"site{i % 6}") for i in range(12)] + [(50, None, None), (51, line, "site0")]
