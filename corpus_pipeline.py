@@ -2,7 +2,7 @@
 
 Quality rules, toxicity, line deduplication, near duplicates, packing. Each stage
 takes (spark, docs, folder) and returns the documents it keeps; the last returns
-the places of their pieces in the sequences.
+the token ids of their pieces and the places of these in the sequences.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where the pieces of each document lie in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
+    """The training sequences: token ids of the pieces of each document, and where they lie."""
+    return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), with_ids=True)
 
 
 STAGES = [

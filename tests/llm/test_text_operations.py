@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eddyline.llm import boilerplate, chunked_bpe, huffman, jaccard, licences, packing, quality, token_files, toxicity
 from eddyline.llm.tokens import WORD_TOKENIZER, tokenizer_path, word_encoder
 
@@ -116,6 +117,15 @@ def test_word_encoder_equals_the_library():
         assert ids[ends[k]:ends[k + 1]].tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pipeline_returns_the_token_ids(spark):
+    texts = {1: "two words", 2: _invented(31, 3_000)}
+    packed = corpus_pipeline.packed_documents(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "")
+    ids = {doc: b"".join(r.ids for r in sorted(packed.where(F.col("doc_id") == doc).collect(), key=lambda r: r.piece)) for doc in texts}
+    encoder = word_encoder(tokenizer_path(WORD_TOKENIZER))
+    for doc, text in texts.items():
+        assert np.frombuffer(ids[doc], "<u4")[:-1].tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_gaps(spark, docs):
     placed = packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER), with_ids=True).collect()
     by_sequence = {}
