@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.llm.runs import find_words, range_hashes
+from eddyline.llm.runs import SLICE_BYTES, find_words, range_hashes
 from eddyline.llm.shingles import BLANK
 from eddyline.llm.words import slices
 from eddyline.session import ship_library
@@ -71,7 +71,7 @@ def _runs(window: int, anchor: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, at = batch["doc"].to_numpy(), 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 words, hashes = _word_hashes(texts)
                 edges, anchors = _sequences(hashes, window), _sequences(hashes, anchor)
                 at_anchor = _least(anchors, window - anchor + 1)[:len(edges)]
@@ -104,7 +104,7 @@ def _open_edges(window: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, at = batch["doc"].to_numpy(), 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SLICE_BYTES):
                 words, hashes = _word_hashes(texts)
                 edges = _sequences(hashes, window)
                 runs = batch["runs"].slice(at, len(texts))
@@ -178,11 +178,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     nodes = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n"), F.min("run").alias("_low"), F.max("run").alias("_high"))
     nodes = nodes.where("_n > 1").select("anchor", F.expr("_low <> _high").alias("branches"))
     shared = runs.join(nodes, "anchor")
-    branching = shared.where("branches").drop("branches")
-    paths = branching.groupBy("anchor", "run").agg(
+    # One key for anchor and run: grouping by the anchor too would keep the rows of a frequent one in the task that joined them.
+    branching = shared.where("branches").select(F.xxhash64("anchor", "run").alias("path"), "doc", "start", "edges")
+    paths = branching.groupBy("path").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct("doc", "start")).alias("_first"))
     state = F.when(F.col("_n") == 1, COMPARE).when(F.struct("doc", "start") == F.col("_first"), SHOW).otherwise(REPEATED)
-    judged = branching.join(paths, ["anchor", "run"]).select("doc", "start", "edges", state.alias("state"))
+    judged = branching.join(paths, "path").select("doc", "start", "edges", state.alias("state"))
     judged = judged.union(shared.where("NOT branches").select("doc", "start", "edges", F.lit(REPEATED)))
     known = judged.groupBy("doc").agg(F.collect_list(F.struct("start", "edges", "state")).alias("runs"))
 

@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from eddyline.llm.shingles import BASE, INVERSE, mixed
 
+SLICE_BYTES = 2 << 20  # of text at a time; a text that is longer is taken whole
 
-@lru_cache(maxsize=4)
-def _powers(base: int, doublings: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full((1 << doublings) - 1, base, np.uint64)]))
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base)]))
+
+
+USUAL = SLICE_BYTES + 1
+POWERS: dict[np.uint64, np.ndarray] = {}
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to ``n``; those for texts of the usual length are kept."""
+    if n > USUAL:
+        return _powers(base, n)
+    if base not in POWERS:
+        POWERS[base] = _powers(base, USUAL)
+    return POWERS[base][:n + 1]
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each range of ``values``, the same wherever an equal sequence stands."""
-    doublings = max(1, int(len(values)).bit_length())
     run = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(int(BASE), doublings)[:len(values)], out=run[1:])
-    return mixed((run[ends] - run[starts]) * _powers(int(INVERSE), doublings)[starts])
+    np.cumsum(values * powers(BASE, len(values))[:-1], out=run[1:])
+    return mixed((run[ends] - run[starts]) * powers(INVERSE, len(values))[starts])
 
 
 @dataclass
