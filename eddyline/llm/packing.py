@@ -24,6 +24,7 @@ from eddyline.llm.words import slices
 from eddyline.session import ship_library
 
 CAPACITY = 4096
+SLICE_BYTES = 4 << 20  # of text encoded at a time
 END_ID = 1
 RANKED_TOGETHER = 200_000
 
@@ -78,7 +79,7 @@ def _cutter(path: str, capacity: int, end_id: int, with_ids: bool):
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(path)
         for batch in batches:
-            parts = [_pieces(encoder, part, capacity, end_id, with_ids) for part in slices(batch)]
+            parts = [_pieces(encoder, part, capacity, end_id, with_ids) for part in slices(batch, SLICE_BYTES)]
             yield pa.concat_arrays(parts) if parts else _pieces(encoder, pa.array([], pa.large_string()), capacity, end_id, False)
 
     return cut
@@ -153,8 +154,10 @@ def _placer(runs: np.ndarray):
 def pack_documents(docs: DataFrame, path: str, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents (doc_id, text) with their places in the sequences."""
     pieces = token_pieces(docs.select("doc_id", "text"), path, with_ids=with_ids).select("row.doc_id", "*").drop("row")
-    pieces = (pieces if with_ids else pieces.drop("ids")).checkpoint()
-    return pack(pieces, ["doc_id", "piece", "ids_crc32"])
+    pieces = (pieces if with_ids else pieces.drop("ids")).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = pack(pieces.drop("ids"), ["doc_id", "piece", "ids_crc32"])
+    # The ids are many times larger than their places, so they join late and are never sorted by length.
+    return (placed.join(pieces.select("_at", "ids"), "_at") if with_ids else placed).drop("_at")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,9 +120,9 @@ def write_token_files(docs: DataFrame, path: str, root: str, end_id: int = END_I
         counts[r["id"]] = r["n"]  # one row per id of the vocabulary
     lengths = huffman.code_lengths(counts)
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{root}/code")
-    coded = staged.mapInArrow(_coder(lengths), CODED)
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "bits")
-    ordered.mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(f"{root}/blocks")
+    # In order first: what comes before is run twice, once only to find the borders of the ranges.
+    ordered = staged.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(_coder(lengths), CODED).mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(f"{root}/blocks")
 
 
 def _decoder(lengths: np.ndarray):

@@ -19,6 +19,7 @@ from eddyline.llm.words import split_words
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 1_200_000
+MAX_CACHED_BYTES = 32 << 20
 
 
 def tokenizer_path(name: str) -> str:
@@ -53,9 +54,13 @@ class WordEncoder:
         return ends[offsets], self.ids[places]
 
     def _slots(self, spelled: pa.Array) -> np.ndarray:
-        if len(self.words) > MAX_CACHED_WORDS:
+        if len(self.words) > MAX_CACHED_WORDS or self.words.nbytes > MAX_CACHED_BYTES:
             self.words, self.starts, self.ids = self.words[:0], self.starts[:1], self.ids[:0]
-        slots = pc.fill_null(pc.index_in(spelled, self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        # The few words at hand are the table to look in, not the many kept ones.
+        among = pc.index_in(self.words, spelled)
+        kept = pc.is_valid(among).to_numpy(zero_copy_only=False)
+        slots = np.full(len(spelled), -1, np.int64)
+        slots[pc.drop_null(among).to_numpy()] = np.flatnonzero(kept)
         new = np.flatnonzero(slots < 0)
         if len(new):
             fresh = spelled.take(pa.array(new))
