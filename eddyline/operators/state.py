@@ -74,6 +74,51 @@ def rise_flush(state: dict) -> list[tuple[int, float]]:
     return []
 
 
+def placed_moves(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The rises of each key between two falls: key, _run (falls before), _fell (clock of the fall that ends the run) and _rises.
+
+    ``rows`` has the key, the order, _value and _clock. Rows that repeat the value before them change nothing.
+    """
+    before = keyed_scan(rows, [key], [order], previous={"_before": "_value"}, keep_bucket=True)
+    moved = before.where("_value <> _before").withColumn("_fall", (F.col("_value") < F.col("_before")).cast("int"))
+    placed = keyed_scan(moved, [key], [order], running={"_falls": ("sum", "_fall")})
+    rise = F.struct(F.col(order).alias("_order"), "_clock", "_value")
+    return placed.groupBy(key, (F.col("_falls") - F.col("_fall")).alias("_run")).agg(
+        F.max(F.when(F.col("_fall") == 1, F.col("_clock"))).alias("_fell"),
+        F.sort_array(F.collect_list(F.when(F.col("_fall") == 0, rise))).alias("_rises"))
+
+
+def _fire(state: Column, due: Column) -> Column:
+    alert = F.struct(state["deadline"].alias("at"), state["rise"].alias("rise"), state["latest"].alias("latest"))
+    return F.when(due, F.concat(state["fired"], F.array(alert))).otherwise(state["fired"])
+
+
+def fold_rises(runs: DataFrame, horizon: int) -> DataFrame:
+    """Add ``_end``: the deadline still pending after a run's rises, and the alerts fired by then.
+
+    ``_pending``, if there is one, is the deadline that a run begins with.
+    """
+    pending = "_pending.{}" if "_pending" in runs.columns else "NULL"
+    start = F.expr("named_struct(" + ", ".join(
+        f"'{name}', CAST({pending.format(name)} AS {kind})" for name, kind in (("deadline", "BIGINT"), ("rise", "BIGINT"), ("latest", "DOUBLE"))
+    ) + ", 'fired', CAST(array() AS ARRAY<STRUCT<at: BIGINT, rise: BIGINT, latest: DOUBLE>>))")
+
+    def step(state: Column, reading: Column) -> Column:
+        due = F.coalesce(state["deadline"] < reading["_clock"], F.lit(False))
+        new = due | state["deadline"].isNull()
+        return F.struct(F.when(new, reading["_clock"] + horizon).otherwise(state["deadline"]).alias("deadline"),
+                        F.when(new, reading["_order"]).otherwise(state["rise"]).alias("rise"),
+                        reading["_value"].alias("latest"), _fire(state, due).alias("fired"))
+
+    return runs.withColumn("_end", F.aggregate(F.coalesce("_rises", F.array()), start, step))
+
+
+def fired_rises(folded: DataFrame, key: str, due: Column) -> DataFrame:
+    """All alerts of folded runs, their last deadline's too where it is ``due``: rise_seq, key, fired_at, temperature."""
+    return folded.select(key, F.inline(_fire(F.col("_end"), due))).select(
+        F.col("rise").alias("rise_seq"), key, F.timestamp_micros("at").alias("fired_at"), F.col("latest").alias("temperature"))
+
+
 def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id", order: str = "seq",
                 clock: str = "ingest_time", value: str = "temperature") -> DataFrame:
     """Alert when a key's value rises and does not fall within the horizon of clock time.
@@ -83,30 +128,8 @@ def rise_alerts(df: DataFrame, horizon_seconds: int = 10, key: str = "sensor_id"
     the clock of the fall matter: between rises the value stays. The rises of a run are
     collected and folded in order; a run is as long as a key's values keep from falling.
     """
-    horizon = F.lit(horizon_seconds * 1_000_000).cast("bigint")
     present = df.where(F.col(value).isNotNull()).select(
         key, order, F.col(value).alias("_value"), F.unix_micros(clock).alias("_clock"))
-    before = keyed_scan(present, [key], [order], previous={"_before": "_value"}, keep_bucket=True)
-    moved = before.where("_value <> _before").withColumn("_fall", (F.col("_value") < F.col("_before")).cast("int"))
-    placed = keyed_scan(moved, [key], [order], running={"_falls": ("sum", "_fall")})
-    rise = F.struct(order, "_clock", "_value")
-    runs = placed.groupBy(key, (F.col("_falls") - F.col("_fall")).alias("_run")).agg(
-        F.max(F.when(F.col("_fall") == 1, F.col("_clock"))).alias("_fell"),
-        F.sort_array(F.collect_list(F.when(F.col("_fall") == 0, rise))).alias("_rises"))
-    start = F.expr("named_struct('deadline', CAST(NULL AS BIGINT), 'latest', CAST(NULL AS DOUBLE), "
-                   "'fired', CAST(array() AS ARRAY<STRUCT<at: BIGINT, latest: DOUBLE>>))")
-
-    def fire(state: Column, due: Column) -> Column:
-        alert = F.struct(state["deadline"].alias("at"), state["latest"].alias("latest"))
-        return F.when(due, F.concat(state["fired"], F.array(alert))).otherwise(state["fired"])
-
-    def step(state: Column, reading: Column) -> Column:
-        due = F.coalesce(state["deadline"] < reading["_clock"], F.lit(False))
-        deadline = F.when(due | state["deadline"].isNull(), reading["_clock"] + horizon).otherwise(state["deadline"])
-        return F.struct(deadline.alias("deadline"), reading["_value"].alias("latest"), fire(state, due).alias("fired"))
-
-    folded = runs.where(F.size("_rises") > 0).select(key, "_fell", F.aggregate("_rises", start, step).alias("_end"))
-    end = F.col("_end")
-    alerts = fire(end, F.col("_fell").isNull() | (end["deadline"] < F.col("_fell")))
-    return folded.select(key, F.inline(alerts)).select(
-        key, F.timestamp_micros("at").alias("fired_at"), F.col("latest").alias(value))
+    folded = fold_rises(placed_moves(present, key, order).where(F.size("_rises") > 0), horizon_seconds * 1_000_000)
+    due = F.col("_fell").isNull() | (F.col("_end.deadline") < F.col("_fell"))
+    return fired_rises(folded, key, due).select(key, "fired_at", F.col("temperature").alias(value))

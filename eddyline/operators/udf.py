@@ -6,8 +6,10 @@ always over Arrow batches (pandas), never one row per call.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -86,6 +88,93 @@ def mean_accumulator(value: str = "temperature") -> MergeableAggregate:
                         F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("avg_temp")])
 
 
+@dataclass
+class Aggregate:
+    """A caller's aggregate with an accumulator of any type that can be pickled.
+
+    ``empty`` makes an accumulator, ``add`` returns one with more rows in it (each column an
+    array), ``merge`` returns two as one, and ``result`` turns one into output values.
+    The outcome may not depend on how rows are split or in which order parts are merged.
+    """
+
+    empty: Callable[[], object]
+    add: Callable[[object, dict[str, np.ndarray]], object]
+    merge: Callable[[object, object], object]
+    result: Callable[[object], tuple]
+
+
+MERGED_TOGETHER = 64  # tasks whose accumulators of one key are merged in the first round
+
+
+def aggregate_by(df: DataFrame, key: str, columns: list[str], aggregate: Aggregate, schema: str) -> DataFrame:
+    """One row for each ``key``, with what ``aggregate`` makes of its rows.
+
+    Every task adds its own rows of a key to accumulators. These are merged in two rounds,
+    first those of up to 64 tasks, so that no task gets the rows of a frequent key and few get
+    its accumulators. ``schema`` names the values of ``result``.
+    """
+    ship_library(df.sparkSession)
+    key_type = df.schema[key].dataType.simpleString()
+    parts = f"{key} {key_type}, _round int, _held binary"
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = {c: batch[c].to_numpy() for c in columns}
+            held = [(k, pickle.dumps(aggregate.add(aggregate.empty(), {c: v[rows] for c, v in values.items()})))
+                    for k, rows in batch.groupby(key, dropna=False, sort=False).indices.items()]
+            yield pd.DataFrame({key: [k for k, _ in held], "_round": batch["_round"].iloc[0] if held else [], "_held": [h for _, h in held]})
+
+    def merged(rows: pd.DataFrame) -> object:
+        return reduce(aggregate.merge, map(pickle.loads, rows["_held"]))
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({key: rows[key].iloc[:1], "_round": rows["_round"].iloc[:1], "_held": [pickle.dumps(merged(rows))]})
+
+    names = StructType.fromDDL(schema).fieldNames()
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(rows[key].iloc[0], *aggregate.result(merged(rows)))], columns=[key, *names])
+
+    task = F.floor(F.spark_partition_id() / MERGED_TOGETHER).cast("int").alias("_round")
+    held = df.select(key, *[c for c in columns if c != key], task).mapInPandas(add, parts)
+    return held.groupBy(key, "_round").applyInPandas(merge, parts).groupBy(key).applyInPandas(finish, f"{key} {key_type}, {schema}")
+
+
+def median_of(column: str) -> Aggregate:
+    """Number and median of a column's finite values; the accumulator holds how often each value occurs."""
+    def add(counts: dict[float, int], rows: dict[str, np.ndarray]) -> dict[float, int]:
+        values = rows[column].astype(float)
+        return merge(counts, dict(zip(*(x.tolist() for x in np.unique(values[np.isfinite(values)], return_counts=True)))))
+
+    def merge(one: dict[float, int], other: dict[float, int]) -> dict[float, int]:
+        return {value: one.get(value, 0) + other.get(value, 0) for value in one.keys() | other.keys()}
+
+    def result(counts: dict[float, int]) -> tuple[int, float | None]:
+        if not counts:
+            return 0, None
+        values = sorted(counts)
+        upto = np.cumsum([counts[v] for v in values])
+        low, high = (values[np.searchsorted(upto, place, side="right")] for place in ((upto[-1] - 1) // 2, upto[-1] // 2))
+        return int(upto[-1]), (low + high) / 2
+
+    return Aggregate(dict, add, merge, result)
+
+
+# ---------------------------------------------------------------- table function
+
+def register_table_function(spark: SparkSession, name: str, function: Callable[[str], list[tuple]], schema: str) -> None:
+    """Let SQL call ``function`` for each row: ``FROM lines, LATERAL name(lines.value)``.
+
+    The rows of the list it returns, none included, take the row's place in the join.
+    """
+    class Rows:
+        def eval(self, value: str) -> Iterator[tuple]:
+            yield from function(value)
+
+    ship_library(spark)
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema))
+
+
 # ---------------------------------------------------------------- window function
 
 def apply_per_window(df: DataFrame, key: str, time_col: Column, size: str,

@@ -74,6 +74,35 @@ def udf_flat_map(spark: SparkSession, folder: str,
 UDF_FLAT_MAP_SQL = f"SELECT line_id, word, CAST(1 AS INTEGER) AS one FROM ({WORD_TOKENS_SQL})"
 
 
+def sensor_median_accumulator(spark: SparkSession, folder: str) -> DataFrame:
+    """Finite temperatures and their median per sensor, by an aggregate with an accumulator of its own."""
+    return udf.aggregate_by(readings(spark, folder), "sensor_id", ["temperature"], udf.median_of("temperature"), "cnt bigint, median_temp double")
+
+
+SENSOR_MEDIAN_ACCUMULATOR_SQL = """
+SELECT sensor_id, COUNT(*) FILTER (WHERE isfinite(temperature)) AS cnt, MEDIAN(temperature) FILTER (WHERE isfinite(temperature)) AS median_temp
+FROM sensor_readings GROUP BY sensor_id
+"""
+
+
+def words_only(value: str) -> list[tuple[str]]:
+    return [(word,) for word, _ in line_words(value)]
+
+
+def label_word_index(spark: SparkSession, folder: str, function: Callable[[str], list[tuple[str]]] = words_only) -> DataFrame:
+    """For each word and file its occurrences and first line; SQL calls ``function`` to take the lines apart."""
+    udf.register_table_function(spark, "words_of", function, "word string")
+    text_lines(spark, folder).createOrReplaceTempView("indexed_lines")
+    return spark.sql("SELECT word, file_name, COUNT(*) AS cnt, MIN(line_no) AS first_line "
+                     "FROM indexed_lines, LATERAL words_of(indexed_lines.value) GROUP BY word, file_name")
+
+
+LABEL_WORD_INDEX_SQL = f"""
+SELECT word, file_name, COUNT(*) AS cnt, MIN(line_no) AS first_line
+FROM ({WORD_TOKENS_SQL}) JOIN text_lines USING (line_id) GROUP BY word, file_name
+"""
+
+
 def udf_keyed_process(spark: SparkSession, folder: str, quiet_seconds: int = 60) -> DataFrame:
     """Bursts of readings per sensor, emitted by a timer once the sensor has been quiet for a minute.
 

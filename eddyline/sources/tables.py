@@ -24,9 +24,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The same dataset as a stream, which picks up files as they are added to it."""
+    """The same dataset as a stream, which picks up files as they are added to it.
+
+    A dataset may be one file or a folder of files. Spark streams a plain path only if it
+    is a folder, but takes both where the path is a pattern.
+    """
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return spark.readStream.schema(schema).parquet(f"{table_path(folder, name)[:-1]}[t]")
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

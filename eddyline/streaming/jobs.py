@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eddyline.operators import aggregates as agg
 from eddyline.operators import windows as win
@@ -43,8 +44,10 @@ def ingest(lines: DataFrame, accept: Callable[[DataFrame], DataFrame], reject: C
     """
     from eddyline.streaming.runner import drain_batches
 
+    spark, read = lines.sparkSession, lines.sparkSession.read
+    for table, make in (("accepted", accept), ("rejected", reject)):  # so that a stream without lines has its tables too
+        spark.createDataFrame([], make(lines).schema).write.mode("overwrite").parquet(f"{path}/{table}/batch_id=-1")
     drain_batches(lines, ingest_batch(accept, reject, path), f"{path}/progress")
-    read = lines.sparkSession.read
     return tuple(read.schema(make(lines).schema).parquet(f"{path}/{table}").drop("batch_id")
                  for table, make in (("accepted", accept), ("rejected", reject)))
 
@@ -95,8 +98,10 @@ def count_words(lines: DataFrame, path: str) -> DataFrame:
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
 
+    spark = lines.sparkSession
+    spark.createDataFrame([], counts.schema).write.mode("overwrite").parquet(f"{path}/counts/batch_id=-1")
     drain_batches(counts, keep, f"{path}/progress", output_mode="complete")
-    written = lines.sparkSession.read.parquet(f"{path}/counts")
+    written = spark.read.schema(StructType([*counts.schema, StructField("batch_id", LongType())])).parquet(f"{path}/counts")
     last = written.agg(F.max("batch_id")).first()[0]
     return written.where(F.col("batch_id") == last).drop("batch_id")
 

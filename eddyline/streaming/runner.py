@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -66,3 +68,28 @@ def drain_batches(stream: DataFrame, fn, checkpoint: str, output_mode: str = "ap
                  .foreachBatch(fn).trigger(availableNow=True).start())
         query.awaitTermination()
     return query
+
+
+def drain_clock(stream: DataFrame, path: str, checkpoint: str, size_seconds: int, partitions: int | None = None) -> StreamingQuery:
+    """Process everything available now into a file sink, and stop once the real clock has closed the last window of ``size_seconds``.
+
+    A stream that waits for the clock has more to write after its last row, so it runs on until a
+    micro-batch has begun after the end of that window.
+    """
+    with state_partitions(stream.sparkSession, partitions):
+        query = (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+                 .trigger(processingTime="1 second").start())
+    try:
+        query.processAllAvailable()
+        last = time.time() // size_seconds * size_seconds + size_seconds
+        while query.isActive and not (query.lastProgress and _began(query) > last):
+            query.awaitTermination(1)
+        if query.exception():
+            raise query.exception()
+    finally:
+        query.stop()
+    return query
+
+
+def _began(query: StreamingQuery) -> float:
+    return datetime.fromisoformat(query.lastProgress["timestamp"].replace("Z", "+00:00")).timestamp()

@@ -9,7 +9,7 @@ from eddyline.sources import generators as gen
 from eddyline.sources.files import csv_record_fields, line_stream
 from eddyline.sources.kafka import parse_messages, topic_rows
 from eddyline.sources.lines import parse_reading_line
-from eddyline.streaming.landing import land_in_order
+from tests.landing import land_in_order
 
 
 def test_order_stream_matches_batch_rows(spark):

@@ -12,7 +12,7 @@ from eddyline.operators.windows import window_stats
 from eddyline.sources import lines as ln
 from eddyline.sources.files import line_stream
 from eddyline.streaming import jobs, runner, stateful
-from eddyline.streaming.landing import land_in_order
+from tests.landing import land_in_order
 from tests.frames import compare
 
 
