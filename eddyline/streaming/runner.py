@@ -79,10 +79,14 @@ def drain_clock(stream: DataFrame, path: str, checkpoint: str, size_seconds: int
     with state_partitions(stream.sparkSession, partitions):
         query = (stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
                  .trigger(processingTime="1 second").start())
+    last = None
     try:
-        query.processAllAvailable()
-        last = time.time() // size_seconds * size_seconds + size_seconds
-        while query.isActive and not (query.lastProgress and _began(query) > last):
+        while query.isActive:
+            progress = query.lastProgress
+            if progress and not progress["numInputRows"]:  # a micro-batch that found no more rows
+                last = last or time.time() // size_seconds * size_seconds + size_seconds
+                if datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00")).timestamp() > last:
+                    break
             query.awaitTermination(1)
         if query.exception():
             raise query.exception()
@@ -90,6 +94,3 @@ def drain_clock(stream: DataFrame, path: str, checkpoint: str, size_seconds: int
         query.stop()
     return query
 
-
-def _began(query: StreamingQuery) -> float:
-    return datetime.fromisoformat(query.lastProgress["timestamp"].replace("Z", "+00:00")).timestamp()

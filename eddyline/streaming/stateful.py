@@ -187,6 +187,7 @@ def running_stream(df: DataFrame, keys: list[str], order: list[str], running: di
 
     Order across micro-batches is the arrival order of the source; inside a
     batch each key's rows are sorted by ``order``. ``before`` adds the values before each row.
+    Spark hands columns whose names begin with an underscore to the processor under other names.
     """
     ship_library(df.sparkSession)
     carry = list(dict.fromkeys([*(carry or []), *order, *keys]))
@@ -222,9 +223,9 @@ def result_changelog_stream(df: DataFrame, keys: list[str], order: str, running:
     """
     from pyspark.sql import functions as F
 
-    rows = running_stream(df, keys, [order], {"_rows": ("count", "*"), **running}, before=True)
+    rows = running_stream(df, keys, [order], {"row_no": ("count", "*"), **running}, before=True)
     new, old = F.struct(*result("")), F.struct(*result("was_"))
-    known = F.col("was__rows").isNotNull()
+    known = F.col("was_row_no").isNotNull()
     def change(is_add: bool, value: Column) -> Column:
         return F.struct(F.lit(is_add).alias("is_add"), value.alias("_result"))
 
@@ -237,12 +238,12 @@ def window_stats_changelog(readings: DataFrame, size_seconds: int = 10) -> DataF
     from pyspark.sql import functions as F
 
     start = F.col("ts") - F.pmod("ts", F.lit(size_seconds))
-    rows = readings.select("seq", "sensor_id", start.alias("_start"), "temperature", F.col("temperature").isNotNull().cast("bigint").alias("_has"))
+    rows = readings.select("seq", "sensor_id", start.alias("slot"), "temperature", F.col("temperature").isNotNull().cast("bigint").alias("present"))
     changes = result_changelog_stream(
-        rows, ["sensor_id", "_start"], "seq", {"cnt": ("count", "*"), "total": ("sum", "temperature"), "values": ("sum", "_has")},
+        rows, ["sensor_id", "slot"], "seq", {"cnt": ("count", "*"), "total": ("sum", "temperature"), "values": ("sum", "present")},
         lambda at: [F.col(f"{at}cnt").alias("cnt"), F.try_divide(f"{at}total", f"{at}values").alias("avg_temp")])
-    return changes.select("seq", "sensor_id", F.timestamp_seconds("_start").alias("window_start"),
-                          F.timestamp_seconds(F.col("_start") + size_seconds).alias("window_end"), "is_add", "cnt", "avg_temp")
+    return changes.select("seq", "sensor_id", F.timestamp_seconds("slot").alias("window_start"),
+                          F.timestamp_seconds(F.col("slot") + size_seconds).alias("window_end"), "is_add", "cnt", "avg_temp")
 
 
 # ---------------------------------------------------------------- windows of the real clock
