@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,6 +30,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"  # its string in a text is this token
 # How the vocabulary parts a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = 5_000
+LONG_BLANKS = re.compile(f"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN},}}")  # what \s is in the pattern
 
 WINDOW_BITS = 5  # the rolling hash covers 32 bytes
 CHUNK_BITS = 11  # a cut every 2,048 bytes on average
@@ -64,7 +67,18 @@ class ChunkEncoder:
         self.names = [str(i) for i in range(len(ranks) + 1)]
 
     def _plain(self, data: bytes) -> list[int]:
-        return self.encoding.encode(data.decode(), allowed_special="all") if data else []
+        """Ids of a text encoded at once.
+
+        The split pattern looks ahead after every blank of a run and fails on very long ones. By that
+        pattern a run is one part, but for its last blank if visible text follows.
+        """
+        text, ids, at = data.decode(), [], 0
+        for run in LONG_BLANKS.finditer(text) if len(data) >= LONG_RUN else ():
+            end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+            ids += self.encoding.encode(text[at:run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special="all")
 
     def _chunk(self, data: bytes) -> tuple[np.ndarray, int, int]:
         """Ids between the first and the last place that is safe from what lies beyond, and these two places."""

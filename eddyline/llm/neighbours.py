@@ -42,11 +42,10 @@ class VantageTree:
         # The vector furthest from the first one spreads distances better than a random one.
         point = rows[np.argmin(self.units[rows] @ self.units[rows[0]])]
         away = _distance(self.units[rows] @ self.units[point])
-        radius = float(np.median(away))
-        inner = away <= radius
-        if inner.all():  # the rest are copies of each other
-            return rows
-        return point, radius, self._node(rows[inner]), self._node(rows[~inner])
+        # Halves by rank: where many vectors are equally far, a split by distance could leave one side nearly whole.
+        half = len(rows) // 2
+        order = np.argpartition(away, half - 1)
+        return point, float(away[order[:half]].max()), self._node(rows[order[:half]]), self._node(rows[order[half:]])
 
     def search(self, ids: np.ndarray, units: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
         """For each query its ``k`` nearest ids and cosines, without itself; -1 and -inf where there are fewer."""
