@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -32,9 +33,10 @@ END_OF_TEXT = "<|endoftext|>"  # its string in a text is this token
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_RUN = 5_000
 LONG_BLANKS = re.compile(f"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN},}}")  # what \s is in the pattern
+SAFE = re.compile(rb"[!-~](?=[ \n])")
 
 WINDOW_BITS = 5  # the rolling hash covers 32 bytes
-CHUNK_BITS = 11  # a cut every 2,048 bytes on average
+CHUNK_BITS = 9  # a cut every 512 bytes on average, so that short texts share chunks too
 MAX_CACHED_BYTES = 24 << 20
 FACTOR = np.uint32(0x9E3779B1)
 
@@ -55,7 +57,7 @@ class ChunkEncoder:
     """Encodes whole texts with the ranks file at ``path``."""
 
     path: str
-    chunks: dict[bytes, tuple] = field(default_factory=dict)
+    chunks: dict[bytes, tuple[array, int, int]] = field(default_factory=dict)
     cached: int = 0
 
     def __post_init__(self) -> None:
@@ -80,14 +82,19 @@ class ChunkEncoder:
             at = end
         return ids + self.encoding.encode(text[at:], allowed_special="all")
 
-    def _chunk(self, data: bytes) -> tuple[np.ndarray, int, int]:
+    def _chunk(self, data: bytes) -> tuple[array, int, int]:
         """Ids between the first and the last place that is safe from what lies beyond, and these two places."""
-        if data in self.chunks:
-            return self.chunks[data]
-        b = np.frombuffer(data, np.uint8)
-        safe = np.flatnonzero(((b[1:] == 32) | (b[1:] == 10)) & (b[:-1] > 32) & (b[:-1] < 127)) + 1
-        first, last = (int(safe[0]), int(safe[-1])) if len(safe) else (len(data), len(data))
-        entry = np.array(self._plain(data[first:last]), np.uint32), first, last
+        entry = self.chunks.get(data)
+        if entry:
+            return entry
+        safe = SAFE.search(data)
+        first = last = safe.end() if safe else len(data)
+        blank = data.rfind(b" ", first)
+        while blank > first and not 32 < data[blank - 1] < 127:
+            blank = data.rfind(b" ", first, blank)
+        if blank > first:
+            last = blank
+        entry = array("I", self._plain(data[first:last])), first, last
         if self.cached > MAX_CACHED_BYTES:
             self.chunks, self.cached = {}, 0
         self.chunks[data] = entry
@@ -96,15 +103,12 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> list[int]:
         data = text.encode()
-        ends = cuts(np.frombuffer(data, np.uint8)).tolist() if len(data) >= 2 << CHUNK_BITS else []
-        if not ends:
-            return self._plain(data)
         ids, open_from, start = [], 0, 0
-        for end in [*ends, len(data)]:
+        for end in [*cuts(np.frombuffer(data, np.uint8)).tolist(), len(data)]:
             inner, first, last = self._chunk(data[start:end])
             if last > first:
                 ids += self._plain(data[open_from:start + first])  # the join, from the last agreement to the next
-                ids += inner.tolist()
+                ids += inner
                 open_from = start + last
             start = end
         return ids + self._plain(data[open_from:])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eddyline.llm import boilerplate, chunked_bpe, huffman, jaccard, licences, packing, quality, token_files, toxicity
+from eddyline.llm.licence_texts import FULL_TEXTS, NOTICES
 from eddyline.llm.tokens import WORD_TOKENIZER, tokenizer_path, word_encoder
 
 PROSE = "the cat sat on the mat and looked at the rain that fell from a grey sky for most of the day "
@@ -184,6 +185,15 @@ def test_chunked_encoding_equals_the_library(spark, docs):
         assert r.decoded_sha256 == hashlib.sha256(whole.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_short_texts_share_chunks():
+    encoder = chunked_bpe.ChunkEncoder(tokenizer_path(chunked_bpe.RANKS))
+    shared = _invented(31, 600)
+    for k in range(2):
+        encoder.encode(_invented(40 + k, 20) + shared)
+    ends = chunked_bpe.cuts(np.frombuffer((_invented(41, 20) + shared).encode(), np.uint8))
+    assert len(ends) > 2 and len(encoder.chunks) <= len(ends) + 2  # only the chunks with the openings differ
+
+
 def test_licences_differ_by_exact_words(spark):
     lines = {"This file is licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
              "Licensed under the GNU General Public License, version 2.": "GPL-2.0", "My driving licence expired in May.": None}
@@ -213,6 +223,39 @@ def test_licences_within_other_text(spark):
     assert found == [(k, *notice) for k, (_, notices) in enumerate(texts) for notice in notices]
 
 
+def test_licences_equal_a_search_for_exact_wordings():
+    """Every known wording within made-up prose, whole and over comment lines, beside a second one."""
+    finder, rnd = licences.LicenceFinder(), random.Random(8)
+    known = NOTICES + FULL_TEXTS
+    for licence, wording in known * 3:
+        other = rnd.choice(known)
+        parts = wording.split()
+        wrapped = "\n# ".join(" ".join(parts[i:i + 7]) for i in range(0, len(parts), 7))
+        text = "\n".join([_invented(rnd.random(), rnd.choice([0, 5, 90, 700])), rnd.choice([wording, wrapped]),
+                          _invented(rnd.random(), rnd.choice([5, 90, 700])), other[1], _invented(rnd.random(), 30)])
+        own, expected = licences.words(text), []
+        for name, searched in known:
+            w = licences.words(searched)
+            expected += [(k, -len(w), name) for k in range(len(own)) if own[k:k + len(w)] == w]
+        end, names = 0, []
+        for start, size, name in sorted(expected):  # shorter wordings within longer ones say nothing new
+            if start - size > end:
+                names.append(name)
+                end = start - size
+        assert [f["licence"] for f in finder.find(text)] == names and licence in names
+        assert all(f["missing"] == 0 for f in finder.find(text))
+
+
+def test_licence_tags_and_changed_texts():
+    finder = licences.LicenceFinder()
+    tags = "// SPDX-License-Identifier: MIT OR (Apache-2.0 AND GPL-2.0-or-later WITH Classpath-exception-2.0) and more\n"
+    assert [(f["line"], f["licence"]) for f in finder.find(f"\n{tags}# SPDX-License-Identifier: ISC. */")] == [
+        (2, "MIT"), (2, "Apache-2.0"), (2, "GPL-2.0-or-later"), (3, "ISC")]
+    two_clauses = dict(FULL_TEXTS)["BSD-2-Clause"].replace("COPYRIGHT HOLDER OR", "made-up company OR")
+    found = finder.find(f"Copyright 2020\n{two_clauses}")
+    assert [(f["line"], f["licence"], f["missing"], f["changed"]) for f in found] == [(2, "BSD-2-Clause", 2, "made-up company")]
+
+
 def test_toxicity_learns_words_and_handles_odd_rows(spark):
     # Made-up insults: words that begin with "zorb" mark the toxic texts.
     rows = [(i, _invented(i, 60) + (f" zorb{'abcdefg'[i % 7]} you" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
