@@ -1,4 +1,4 @@
-"""Row frames, rise and jump alerts and late totals on streams, row for row those of an unbroken table.
+"""Row frames, rise and jump alerts, late totals and changelogs on streams, row for row those of an unbroken table.
 
 Each function reads what a stream has, appends the certain results below ``path``, and returns
 them together with what the end of the input would release. Called again with the same path, it
@@ -7,7 +7,9 @@ goes on with the rows that have arrived since; so a stop loses and repeats nothi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.operators import lateness as late
@@ -145,6 +147,76 @@ def live_sensor_totals(readings: DataFrame, path: str, tasks: int | None = None)
     return SENSOR_TOTALS.last_state(readings.sparkSession, path)
 
 
+# ---------------------------------------------------------------- changelogs of grouped results
+
+MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def _changes_fold(rows: DataFrame, keys: list[str], order: str, running: dict[str, tuple[str, str]],
+                  result: Callable[[str], list[Column]]) -> Fold:
+    """``rows`` gives the column types only."""
+    def single(op: str, column: str) -> Column:
+        """What one row adds to an accumulator."""
+        present = F.lit(True) if column == "*" else F.col(column).isNotNull()
+        return present.cast("bigint") if op == "count" else F.col(column)
+
+    folds = {"row_no": ("count", "*"), **running}
+    accumulators = rows.groupBy(*keys).agg(*[MERGE[op](single(op, c)).alias(name) for name, (op, c) in folds.items()])
+    result_type = rows.sparkSession.createDataFrame([], accumulators.schema).select(*result(""))
+
+    def step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        # What a group has so far goes before its new rows, as one row that brings the accumulators.
+        new = batch.select(*keys, F.col(order).alias("_order"), *[single(op, c).alias(name) for name, (op, c) in folds.items()])
+        both = new.unionByName(state.withColumn("_order", F.lit(None).cast(new.schema["_order"].dataType)))
+        group = Window.partitionBy(*keys).orderBy(F.col("_order").asc_nulls_first())
+        so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+        folded = both.select(*keys, "_order", F.lead(F.lit(True)).over(group).isNull().alias("_last"), *[
+            MERGE[op](name).over(so_far).cast(accumulators.schema[name].dataType).alias(name) for name, (op, _) in folds.items()])
+        seen = folded.withColumns({f"was_{name}": F.lag(name).over(group) for name in folds}).where("_order IS NOT NULL")
+
+        def change(is_add: bool, value: Column) -> Column:
+            return F.struct(F.lit(is_add).alias("is_add"), value.alias("_result"))
+
+        now, old = F.struct(*result("")), F.struct(*result("was_"))
+        changes = F.when(F.col("was_row_no").isNull(), F.array(change(True, now))).when(
+            ~old.eqNullSafe(now), F.array(change(False, old), change(True, now)))
+        changed = seen.select(F.col("_order").alias(order), *keys, F.inline(changes)).select(order, *keys, "is_add", "_result.*")
+        return folded.where("_last").select(*accumulators.columns), {"changes": changed}
+
+    ordered = f"`{order}` {rows.schema[order].dataType.simpleString()}"
+    return Fold(step, _ddl(accumulators), {"changes": f"{ordered}, {_ddl(rows.select(*keys))}, is_add boolean, {_ddl(result_type)}"})
+
+
+def live_changes(rows: DataFrame, path: str, keys: list[str], order: str, running: dict[str, tuple[str, str]],
+                 result: Callable[[str], list[Column]]) -> DataFrame:
+    """Changes of any grouped result: each row withdraws its group's old result and adds the new one.
+
+    ``running`` names the accumulators of a group as in ``operators.ordered.keyed_scan``; ``result``
+    gives the result's columns from them, whose names begin with its argument. A row that leaves the
+    result as it was gives nothing. Added rows, less the withdrawn ones, are always the result of
+    all rows so far. ``order`` tells the rows of a group apart and is never null.
+    """
+    fold = _changes_fold(rows, keys, order, running, result)
+    fold.run(rows, path)
+    return fold.table(rows.sparkSession, path, "changes")
+
+
+def live_window_changes(readings: DataFrame, path: str, size_seconds: int = 10) -> DataFrame:
+    """Changelog of the number of readings and the mean temperature per sensor and event-time window."""
+    start = F.col("ts") - F.pmod("ts", F.lit(size_seconds))
+    rows = readings.select("seq", "sensor_id", start.alias("slot"), "temperature")
+    changes = live_changes(
+        rows, path, ["sensor_id", "slot"], "seq",
+        {"cnt": ("count", "*"), "total": ("sum", "temperature"), "values": ("count", "temperature")},
+        lambda at: [F.col(f"{at}cnt").alias("cnt"), F.try_divide(f"{at}total", f"{at}values").alias("avg_temp")])
+    return changes.select("seq", "sensor_id", F.timestamp_seconds("slot").alias("window_start"),
+                          F.timestamp_seconds(F.col("slot") + size_seconds).alias("window_end"), "is_add", "cnt", "avg_temp")
+
+
 # ---------------------------------------------------------------- totals with late corrections
 
 TOTALS = "user_id int, window_start timestamp, window_end timestamp, emission int, money_total bigint"

@@ -83,3 +83,31 @@ def test_replayed_batch_changes_nothing(spark, tiny, tmp_path):
         before = sorted(map(tuple, fold.table(spark, path, "totals").collect())), sorted(map(str, fold.last_state(spark, path).collect()))
         apply(lines.where(batch), batch_id)
         assert before == (sorted(map(tuple, fold.table(spark, path, "totals").collect())), sorted(map(str, fold.last_state(spark, path).collect())))
+
+
+CHANGES_SQL = """
+WITH n AS (SELECT *, ts - ((ts % 10) + 10) % 10 AS ws FROM sensor_readings),
+o AS (SELECT *, COUNT(*) OVER w AS cnt, AVG(temperature) OVER w AS avg_temp FROM n WINDOW w AS (PARTITION BY sensor_id, ws ORDER BY seq)),
+p AS (SELECT *, lag(cnt) OVER w AS old_cnt, lag(avg_temp) OVER w AS old_avg FROM o WINDOW w AS (PARTITION BY sensor_id, ws ORDER BY seq))
+SELECT seq, sensor_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end, is_add,
+       CASE WHEN is_add THEN cnt ELSE old_cnt END AS cnt, CASE WHEN is_add THEN avg_temp ELSE old_avg END AS avg_temp
+FROM p, (VALUES (true), (false)) AS v(is_add) WHERE is_add OR old_cnt IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("table, parts", [("sf0.001", 4), ("odd", 2)])
+def test_window_changes_in_parts(spark, tmp_path, table, parts):
+    readings = spark.read.parquet(f"{scale_folder(table)}/sensor_readings.parquet")
+    found = run_in_parts(readings, "seq", _cuts(readings, "seq", parts), str(tmp_path), exact.live_window_changes)
+    ok, message = compare(found, duck(scale_folder(table)).execute(CHANGES_SQL).df())
+    assert ok, message
+
+
+def test_unchanged_result_gives_no_change_and_withdrawals_repeat_additions(spark, tmp_path):
+    """Invented readings: a greatest value that some rows leave as it is, also after a stop, and a group without a key."""
+    rows = spark.createDataFrame([(1, "a", 5.0), (2, "a", 3.0), (3, None, 1.0), (4, "a", 5.0), (5, "a", 7.0), (6, None, 2.0)],
+                                 "seq long, sensor_id string, temperature double")
+    found = run_in_parts(rows, "seq", [2, 4], str(tmp_path), lambda stream, path: exact.live_changes(
+        stream, path, ["sensor_id"], "seq", {"top": ("max", "temperature")}, lambda at: [F.col(f"{at}top").alias("top")]))
+    assert sorted((r.seq, r.is_add, r.sensor_id, r.top) for r in found.collect()) == [
+        (1, True, "a", 5.0), (3, True, None, 1.0), (5, False, "a", 5.0), (5, True, "a", 7.0), (6, False, None, 1.0), (6, True, None, 2.0)]
