@@ -1,10 +1,12 @@
 """Properties of operators whose exact output is left open: partitioning and generators."""
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from eddyline.operators.ordered import prefix_max_before
 from eddyline.plans import partitions, udfs
 from eddyline.sources import generators as gen
 
@@ -101,3 +103,20 @@ def test_hot_key_is_cut_into_bounded_chunks(spark):
     counted = keyed_scan(bucketed, ["sensor_id"], ["seq"], running={"n": ("count", "*")})
     hot = counted.where("sensor_id = 'hot'").agg(F.max("n"), F.count(F.lit(1))).first()
     assert hot[0] == hot[1] == 10_000
+
+
+def test_no_task_scans_a_sparsely_numbered_feed(spark):
+    """Made-up arrival numbers with wide gaps, so that nearly every row has a bucket of its own."""
+    gap = 1 << 36
+    rows = spark.range(40_000).select((F.col("id") * gap - (1 << 50)).alias("seq"), F.pmod(F.col("id") * 7919, F.lit(30_011)).alias("ts"))
+    scanned = prefix_max_before(rows, "seq", "ts", "m")
+    greatest, expected = None, []
+    for number in range(40_000):
+        expected.append(greatest)
+        greatest = max(number * 7919 % 30_011, -1 if greatest is None else greatest)
+    assert [r.m for r in scanned.orderBy("seq").collect()] == expected
+    plan = [line.lstrip(" :+-|") for line in scanned._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    # A window over everything is one task, so what it reads must be summed up by range of ranges before.
+    whole = [k for k, line in enumerate(plan) if line.startswith("Window [") and re.search(r"\], \[_arrival_bucket#\d+L? ASC NULLS FIRST\]$", line)
+             and line.count("], [") == 1]
+    assert whole and all("shiftright(" in plan[k + 1] + plan[k + 2] for k in whole)
