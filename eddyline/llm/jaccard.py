@@ -2,8 +2,8 @@
 
 Two sets link when their intersection has at least 75 % of the size of their union.
 
-1. Each task hashes the shingles of its documents and deals them by hash, to
-   learn how many documents hold each one. Only shingles of two or more documents
+1. Each task hashes the shingles of its documents, of equal ones only one, and deals
+   them by hash, to learn how many documents hold each one. Only shingles of two or more documents
    come back. A document is a candidate if they are three quarters of its set.
 2. Sets are ordered by frequency, rarest shingle first. Similar sets must share
    shingles in their first quarter; in a prefix that is longer by m, they share
@@ -213,7 +213,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     A null or blank text has no shingles and links with nothing. A document without
     a doc_id is left out. Other columns are ignored.
     """
-    sets = document_sets(docs.where("doc_id IS NOT NULL")).checkpoint()
+    # One document stands for all with its text. Else copies would make every shingle of theirs look frequent.
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    texts = docs.groupBy("_text").agg(F.first("text").alias("text"))
+    sets = document_sets(texts.select(F.col("_text").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_text").checkpoint()
     nodes = sets.where("shingles IS NOT NULL").groupBy("node").agg(
         F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"), F.first("rare").alias("rare"))
     nodes = nodes.checkpoint()
@@ -231,7 +234,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "block", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "node", "n_shingles", "shingles")
     links = spread.groupBy("block", "low", "high").applyInPandas(_link, "a long, b long")
     roots = components(links)
-    found = sets.join(roots, "node", "left").select(
+    found = docs.select("doc_id", "_text").join(sets.drop("shingles"), "_text").join(roots, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).alias("root"))
     firsts = found.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return found.join(firsts, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))

@@ -280,3 +280,18 @@ def test_costly_functions_run_once_per_text(docs):
     for rows in (pieces, licences.licence_notices(docs.select("doc_id", "text"))):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("ArrowEvalPython") == 1
+
+
+def test_copies_do_not_make_shingles_frequent(spark, monkeypatch):
+    """Made-up texts: many copies of two similar ones, one unlike them, and some without words."""
+    from eddyline.llm import jaccard
+
+    counted, sets_of = [], jaccard.document_sets
+    monkeypatch.setattr(jaccard, "document_sets", lambda docs: counted.append(docs.count()) or sets_of(docs))
+    words = [f"word{k}" for k in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), " ".join(words[::-1])]
+    rows = [(k, texts[k % 3]) for k in range(60)] + [(60, None), (61, None), (62, " ")]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert counted == [5]
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [
+        (k, (56, 57, 56)[k % 3], (0, 0, 2)[k % 3]) for k in range(60)] + [(k, 0, k) for k in (60, 61, 62)]
