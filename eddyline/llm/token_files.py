@@ -25,8 +25,8 @@ from eddyline.session import checkpoint_root, ship_library
 
 END_ID = 1
 BLOCK_IDS = 1 << 19
+SLICE_BYTES = 4 << 20  # of text encoded at a time
 
-CODED = "doc_id long, n_tokens int, bits binary, marks binary"
 BLOCKS = "part int, block int, n_ids long, doc_ids binary, counts binary, bits binary, marks binary"
 DECODED = "part int, block int, doc_id long, within long, n_tokens long, ids_crc32 long"
 
@@ -38,7 +38,7 @@ def _id_lists(path: str, end_id: int):
         encoder = word_encoder(path)
         for batch in batches:
             rows = []
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 ends, ids = with_end(*encoder.encode(part), end_id)
                 rows += [_planes(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.array(rows, pa.binary())
@@ -122,7 +122,8 @@ def write_token_files(docs: DataFrame, path: str, root: str, end_id: int = END_I
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").write.parquet(f"{root}/code")
     # In order first: what comes before is run twice, once only to find the borders of the ranges.
     ordered = staged.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_coder(lengths), CODED).mapInArrow(_blocks, BLOCKS).write.option("compression", "uncompressed").parquet(f"{root}/blocks")
+    code = _coder(lengths)
+    ordered.mapInArrow(lambda batches: _blocks(code(batches)), BLOCKS).write.option("compression", "uncompressed").parquet(f"{root}/blocks")
 
 
 def _decoder(lengths: np.ndarray):
