@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.operators import lateness as late
+from eddyline.operators.ordered import even_width, with_buckets
 from eddyline.operators.state import fired_rises, fold_rises, jump_alerts, placed_moves
 from eddyline.operators.windows import over_rows
 from eddyline.sources import lines as ln
@@ -79,12 +80,14 @@ def _rises_fold(horizon: int) -> Fold:
             "sensor_id", "seq", F.col("temperature").alias("_value"), F.unix_micros("ingest_time").alias("_clock"))
         known = state.select("sensor_id", F.lit(BEFORE_ALL).cast("bigint").alias("seq"), F.col("temperature").alias("_value"),
                              F.lit(None).cast("bigint").alias("_clock"))
-        rows = rows.union(known)
+        # Of the range between the tenths at both ends, which strays do not stretch.
+        now, count, ends = rows.agg(F.max("_clock"), F.count("*"), F.percentile_approx("seq", [0.1, 0.9], 1000)).first()
+        low, high = ends or (0, 0)
+        rows = with_buckets(rows.union(known), "seq", even_width(low, high, count * 8 // 10))
         pending = state.where("deadline IS NOT NULL").select("sensor_id", F.lit(0).cast("bigint").alias("_run"), F.struct(
             "deadline", F.col("rise_seq").alias("rise"), F.col("temperature").alias("latest")).alias("_pending"))
         folded = fold_rises(placed_moves(rows, "sensor_id", "seq").join(pending, ["sensor_id", "_run"], "full"), horizon)
         # No later reading can have an earlier clock than the last one, so older deadlines are certain now.
-        now = _greatest(rows, "_clock")
         certain = F.coalesce(F.col("_fell"), F.lit(now).cast("bigint"))
         alerts = fired_rises(folded, "sensor_id", F.coalesce(F.col("_end.deadline") < certain, F.lit(False)))
         open_rises = folded.where(F.col("_fell").isNull() & ~F.coalesce(F.col("_end.deadline") < certain, F.lit(False))).select(

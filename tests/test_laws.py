@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import prefix_max_before
+from eddyline.operators.ordered import ROWS_PER_BUCKET, even_width, prefix_max_before
 from eddyline.plans import partitions, udfs
 from eddyline.sources import generators as gen
 
@@ -120,3 +120,8 @@ def test_no_task_scans_a_sparsely_numbered_feed(spark):
     whole = [k for k, line in enumerate(plan) if line.startswith("Window [") and re.search(r"\], \[_arrival_bucket#\d+L? ASC NULLS FIRST\]$", line)
              and line.count("], [") == 1]
     assert whole and all("shiftright(" in plan[k + 1] + plan[k + 2] for k in whole)
+
+
+def test_wide_gaps_give_wide_buckets():
+    assert even_width(0, 10 ** 15, 1_000_000) == 10 ** 14
+    assert even_width(1, 1_000_000, 1_000_000) == even_width(None, None, 0) == ROWS_PER_BUCKET
