@@ -12,6 +12,7 @@ import pickle
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -444,6 +445,14 @@ def burst_parts(readings: DataFrame, quiet: int) -> DataFrame:
     return single.mapInPandas(joined, "sensor_id string, first_us long, last_us long, readings long")
 
 
+def join_sensor_bursts(bursts: np.ndarray, quiet: int) -> np.ndarray:
+    """``join_bursts`` for the rows (first, last, readings) of one sensor, without the fixed cost of pandas, which most sensors would not repay."""
+    bursts = bursts[np.argsort(bursts[:, 0], kind="stable")]
+    ended = np.maximum.accumulate(bursts[:, 1])
+    opens = np.flatnonzero(np.concatenate([[True], bursts[1:, 0] > ended[:-1] + quiet]))
+    return np.stack([bursts[opens, 0], np.maximum.reduceat(bursts[:, 1], opens), np.add.reduceat(bursts[:, 2], opens)], axis=1)
+
+
 class QuietBurstProcessor(StatefulProcessor):
     """Joins parts of bursts per sensor; a timer emits a burst once its sensor has been quiet.
 
@@ -458,28 +467,33 @@ class QuietBurstProcessor(StatefulProcessor):
         self.burst = handle.getValueState("burst", StructType([
             StructField("first", LongType()), StructField("last", LongType()), StructField("n", LongType())]))
 
-    def _ended(self, bursts: pd.DataFrame) -> pd.DataFrame:
-        return bursts.assign(fired_us=bursts["last_us"] + self.quiet)[["sensor_id", "first_us", "last_us", "fired_us", "readings"]]
+    def _ended(self, key, bursts: np.ndarray) -> pd.DataFrame:
+        first, last, readings = bursts.T
+        return pd.DataFrame({"sensor_id": [key[0]] * len(bursts), "first_us": first, "last_us": last,
+                             "fired_us": last + self.quiet, "readings": readings})
 
-    def _open(self, key) -> list[pd.DataFrame]:
-        return [pd.DataFrame([(key[0], *self.burst.get())], columns=BURST_COLUMNS)] if self.burst.exists() else []
+    def _open(self) -> np.ndarray:
+        """The burst that is not over yet, or no row."""
+        burst = self.burst.get()
+        return np.array([] if burst is None else burst, np.int64).reshape(-1, 3)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        bursts = self._open(key)
+        bursts = self._open()
         for part in rows:
             if len(part):
-                bursts = [join_bursts(pd.concat([*bursts, part[BURST_COLUMNS]], ignore_index=True), self.quiet)]
-        ended, last = bursts[0].iloc[:-1], bursts[0].iloc[-1]
-        self.burst.update((int(last["first_us"]), int(last["last_us"]), int(last["readings"])))
-        self.handle.registerTimer(_next_milli(int(last["last_us"]) + self.quiet))
-        if len(ended):
-            yield self._ended(ended)
+                new = np.stack([part[c].to_numpy(np.int64) for c in BURST_COLUMNS[1:]], axis=1)
+                bursts = join_sensor_bursts(np.concatenate([bursts, new]), self.quiet)
+        last = tuple(bursts[-1].tolist())
+        self.burst.update(last)
+        self.handle.registerTimer(_next_milli(last[1] + self.quiet))
+        if len(bursts) > 1:
+            yield self._ended(key, bursts[:-1])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        for burst in self._open(key):
-            if _next_milli(int(burst["last_us"].iloc[0]) + self.quiet) <= expiredTimerInfo.getExpiryTimeInMs():
-                self.burst.clear()
-                yield self._ended(burst)
+        burst = self._open()
+        if len(burst) and _next_milli(int(burst[0, 1]) + self.quiet) <= expiredTimerInfo.getExpiryTimeInMs():
+            self.burst.clear()
+            yield self._ended(key, burst)
 
     def close(self) -> None:
         pass

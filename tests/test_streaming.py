@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import time
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eddyline.operators import aggregates as agg
@@ -235,6 +237,17 @@ def test_busy_sensors_reach_the_burst_state_as_few_rows(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_bursts_of_one_sensor_join_as_those_of_many():
+    """Made-up bursts that touch, overlap, lie within one another or stand apart, in any order."""
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 40):
+        first = draw.integers(0, 400, size)
+        rows = np.stack([first, first + draw.integers(0, 30, size), draw.integers(1, 5, size)], axis=1)
+        table = pd.DataFrame(rows, columns=stateful.BURST_COLUMNS[1:]).assign(sensor_id="a")
+        expected = stateful.join_bursts(table, 5)[stateful.BURST_COLUMNS[1:]].to_numpy()
+        assert stateful.join_sensor_bursts(rows, 5).tolist() == expected.tolist()
+
+
 def test_delayed_timer_stream(spark, tiny, tmp_path):
     runner.use_rocksdb_state(spark)
     readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
