@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eddyline.operators import lateness as late
 from eddyline.operators import windows as win
-from eddyline.operators.ordered import BUCKET, with_buckets
+from eddyline.operators.ordered import BUCKET, with_filled_buckets
 from eddyline.session import written
 from eddyline.sources.lines import parsed_orders, seconds_to_ts
 from eddyline.sources.tables import order_feed, order_lines, readings
@@ -43,7 +43,7 @@ FROM (SELECT seq, ts, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDIN
 
 def order_feed_watermark_custom(spark: SparkSession, folder: str, delay_ms: int = 3000) -> DataFrame:
     """Greatest order time seen minus 3000 ms, none before the first order."""
-    orders = order_feed(spark, folder).dropDuplicates(["seq"])
+    orders = with_filled_buckets(order_feed(spark, folder), "seq").dropDuplicates(["seq"])
     wm = late.bounded_watermark(orders, "seq", "created_ms", delay_ms, "watermark_ms")
     return wm.select("seq", "watermark_ms",
                      F.coalesce(F.col("created_ms") <= F.col("watermark_ms"), F.lit(False)).alias("late"))
@@ -109,7 +109,7 @@ GROUP BY sensor_id, ws
 def _order_classes(spark: SparkSession, folder: str) -> DataFrame:
     # Buckets are cut on the stored lines, so sizing them counts the table
     # instead of parsing every line twice; parsing only removes rows.
-    lines = with_buckets(order_lines(spark, folder), "line_id")
+    lines = with_filled_buckets(order_lines(spark, folder), "line_id")
     return late.lateness_classes(parsed_orders(lines, keep=(BUCKET,)), "line_id", "ts", 5, 3, 60)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.operators import lateness as late
-from eddyline.operators.ordered import even_width, with_buckets
+from eddyline.operators.ordered import BUCKET, even_width, with_buckets, with_filled_buckets
 from eddyline.operators.state import fired_rises, fold_rises, jump_alerts, placed_moves
 from eddyline.operators.windows import over_rows
 from eddyline.sources import lines as ln
@@ -232,7 +232,7 @@ def _totals(rows: DataFrame, size: int) -> DataFrame:
 
 def _late_totals_fold(size: int, delay: int, lateness: int) -> Fold:
     def step(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-        orders = ln.parsed_orders(batch)
+        orders = ln.parsed_orders(with_filled_buckets(batch, "line_id"), keep=(BUCKET,))
         seen = _greatest(state, "mark")
         mark = _greatest(orders, "ts", seen)
         classed = late.lateness_classes(orders, "line_id", "ts", size, delay, lateness, seed_max=seen)

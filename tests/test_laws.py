@@ -4,9 +4,10 @@ import math
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import ROWS_PER_BUCKET, even_width, prefix_max_before
+from eddyline.operators.ordered import BUCKET, ROWS_PER_BUCKET, even_width, prefix_max_before, with_filled_buckets
 from eddyline.plans import partitions, udfs
 from eddyline.sources import generators as gen
 
@@ -125,3 +126,24 @@ def test_no_task_scans_a_sparsely_numbered_feed(spark):
 def test_wide_gaps_give_wide_buckets():
     assert even_width(0, 10 ** 15, 1_000_000) == 10 ** 14
     assert even_width(1, 1_000_000, 1_000_000) == even_width(None, None, 0) == ROWS_PER_BUCKET
+
+
+@pytest.mark.parametrize("crowded", [0, 3_000])
+def test_buckets_of_the_shared_maximum_are_few_and_bounded(spark, crowded):
+    """Far fewer buckets than rows where numbers have gaps, and none too full where they have none."""
+    # Made-up arrival numbers: 20,000 far apart, one stray, and some that follow each other.
+    apart = spark.range(20_000).select((F.col("id") * (1 << 36)).alias("seq"))
+    rows = apart.union(spark.range(1, crowded + 1)).union(spark.range(1 << 60, (1 << 60) + 1)).withColumn("ts", F.pmod(F.hash("seq"), F.lit(30_011)))
+    spark.conf.set("spark.eddyline.rowsPerBucket", "1000")
+    try:
+        filled = [r["count"] for r in with_filled_buckets(rows, "seq").groupBy(BUCKET).count().collect()]
+        scanned = prefix_max_before(rows, "seq", "ts", "m").orderBy("seq").collect()
+        narrow = prefix_max_before(rows, "seq", "ts", "m", width=1_000).orderBy("seq").collect()
+    finally:
+        spark.conf.unset("spark.eddyline.rowsPerBucket")
+    assert max(filled) <= 1_000 and (crowded or len(filled) < 2_000)
+    greatest = None
+    for row in scanned:
+        assert row.m == greatest
+        greatest = max(row.ts, row.ts if greatest is None else greatest)
+    assert narrow == scanned
