@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eddyline.operators.ordered import BUCKET, ROWS_PER_BUCKET, even_width, prefix_max_before, with_filled_buckets
+from eddyline.operators.ordered import BUCKET, ROWS_PER_BUCKET, even_width, prefix_max_before, spread_tasks, with_filled_buckets
 from eddyline.plans import partitions, udfs
 from eddyline.sources import generators as gen
 
@@ -128,6 +128,14 @@ def test_wide_gaps_give_wide_buckets():
     assert even_width(1, 1_000_000, 1_000_000) == even_width(None, None, 0) == ROWS_PER_BUCKET
 
 
+def test_a_long_feed_is_dealt_out_without_sorting_it_first():
+    assert spread_tasks(38_000_000, 1_000_000, 48) == 48
+    assert spread_tasks(150_000_000, 1_000_000, 48) == 150
+    assert spread_tasks(230_000_000, 1_000_000, 48) == 200  # one part more, and all rows of a task are sorted in memory
+    assert spread_tasks(5_000_000_000, 1_000_000, 48) == 1_000
+    assert spread_tasks(230_000_000, 1_000_000, 600) == 200
+
+
 @pytest.mark.parametrize("crowded", [0, 3_000])
 def test_buckets_of_the_shared_maximum_are_few_and_bounded(spark, crowded):
     """Far fewer buckets than rows where numbers have gaps, and none too full where they have none."""
